@@ -20,12 +20,14 @@ from pyspark.sql import types as T
 from reelrank.operators.catalog import movie_genres, movie_titles
 from reelrank.schemas import FORM_TIMESTAMP
 
-_VALID = (
-    F.col("userID").isNotNull()
-    & F.col("movieID").isNotNull()
-    & F.col("rating").isNotNull()
-    & ~F.isnan("rating")
-)
+def is_valid() -> F.Column:
+    """True for a row usable for training."""
+    return (
+        F.col("userID").isNotNull()
+        & F.col("movieID").isNotNull()
+        & F.col("rating").isNotNull()
+        & ~F.isnan("rating")
+    )
 
 # The half-star scale of valid ratings: 0.5, 1.0, ..., 5.0.
 STAR_VALUES = [x / 2 for x in range(1, 11)]
@@ -44,7 +46,7 @@ WHERE userID IS NOT NULL AND movieID IS NOT NULL AND rating IS NOT NULL AND NOT
 
 def valid(ratings: DataFrame) -> DataFrame:
     """Valid rating rows, all four columns, repeats kept."""
-    return ratings.where(_VALID)
+    return ratings.where(is_valid())
 
 
 def training_input(ratings: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from reelrank.schemas import FORM_TIMESTAMP
 
 
 def on_route(requests: DataFrame, *routes: str) -> DataFrame:
-    return requests.where(F.col("route").isin(*routes))
+    """Requests on any of ``routes`` (all requests when none is named)."""
+    return requests.where(F.col("route").isin(*routes)) if routes else requests
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:

@@ -63,9 +63,18 @@ class VersionStore:
 
     def write(self, df: DataFrame, table: str, meta: dict | None = None) -> int:
         """Write ``df`` as the next version of ``table`` and mark it complete."""
+        return self.write_partitioned(df, table, [], meta)
+
+    def write_partitioned(
+        self, df: DataFrame, table: str, partition_by: list[str], meta: dict | None = None
+    ) -> int:
+        """As ``write``, with the version's files partitioned by ``partition_by`` columns."""
         version = self._next_number(table)
         target = self.path(table, version)
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         fs.write_text(self.spark, f"{target}/{MARKER}", json.dumps(meta or {}, sort_keys=True))
         return version
 
@@ -87,3 +96,14 @@ class VersionStore:
             if all(meta.get(k) == v for k, v in wanted.items()):
                 return version
         return None
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """All complete versions of an append-only ``table`` as one DataFrame, or None."""
+        paths = [self.path(table, v) for v in self.versions(table)]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def committed(self, table: str, **wanted) -> bool:
+        """Whether a complete version of ``table`` has all ``wanted`` metadata items."""
+        return self.find(table, **wanted) is not None
