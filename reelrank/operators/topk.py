@@ -34,7 +34,7 @@ TOPK_SCHEMA = T.StructType(
 
 # Users scored together in one matrix product; bounds the kernel's memory to
 # about USER_CHUNK x (movies in a block) x 8 bytes.
-USER_CHUNK = 1024
+USER_CHUNK = 256
 
 
 def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,16 +51,20 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     vals_out = np.full((n_rows, k), -np.inf, dtype=scores.dtype)
     if k_eff == 0 or n_rows == 0:
         return cols_out, vals_out
-    kth = np.partition(scores, n_cols - k_eff, axis=1)[:, n_cols - k_eff]
-    above = scores > kth[:, None]
-    at = scores == kth[:, None]
-    need = k_eff - above.sum(axis=1)
-    chosen = above | (at & (np.cumsum(at, axis=1) <= need[:, None]))
-    rows, cols = np.nonzero(chosen)
-    cols = cols.reshape(n_rows, k_eff)
-    vals = scores[rows, cols.ravel()].reshape(n_rows, k_eff)
-    # Stable sort by descending score keeps ascending movieID among ties.
-    order = np.argsort(-vals, axis=1, kind="stable")
+    # Partial selection: the k largest per row, in no particular order.
+    cols = np.argpartition(scores, n_cols - k_eff, axis=1)[:, n_cols - k_eff :]
+    vals = np.take_along_axis(scores, cols, axis=1)
+    kth = vals.min(axis=1)
+    # Where more columns than needed tie with the k-th score, the selection
+    # above is arbitrary; redo those (rare) rows keeping the smallest columns.
+    tied = np.nonzero((scores >= kth[:, None]).sum(axis=1) > k_eff)[0]
+    for r in tied:
+        above = np.nonzero(scores[r] > kth[r])[0]
+        at = np.nonzero(scores[r] == kth[r])[0][: k_eff - len(above)]
+        cols[r] = np.concatenate([above, at])
+        vals[r] = scores[r, cols[r]]
+    # Best first; among equal scores the smaller column first.
+    order = np.lexsort((cols, -vals), axis=1)
     cols = np.take_along_axis(cols, order, axis=1)
     vals = np.take_along_axis(vals, order, axis=1)
     cols[~np.isfinite(vals)] = -1
@@ -79,6 +83,7 @@ def _kernel(k: int, rank: int, with_seen: bool):
         i_feats = np.asarray(row["i_feats"], dtype=np.float64).reshape(len(i_ids), rank)
         order = np.argsort(i_ids, kind="stable")
         i_ids, i_feats = i_ids[order], i_feats[order]
+        i_feats_t = np.ascontiguousarray(i_feats.T)
         if with_seen:
             seen_counts = np.asarray(row["seen_counts"], dtype=np.int64)
             seen_flat = np.asarray(row["seen_flat"], dtype=np.int64)
@@ -86,7 +91,7 @@ def _kernel(k: int, rank: int, with_seen: bool):
         out_user, out_rank, out_movie, out_score = [], [], [], []
         for start in range(0, len(u_ids), USER_CHUNK):
             stop = min(start + USER_CHUNK, len(u_ids))
-            scores = (u_feats[start:stop] @ i_feats.T).astype(np.float32)
+            scores = (u_feats[start:stop] @ i_feats_t).astype(np.float32)
             if with_seen:
                 lo, hi = seen_start[start], seen_start[stop]
                 seen = seen_flat[lo:hi]
