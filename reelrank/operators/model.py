@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +72,19 @@ def train(training_rows: DataFrame, ratings_version: int | None = None, **overri
     Factors depend on the seed and on the numbers of user and item blocks,
     which are pinned, so refitting the same input gives the same factors.
     """
+    # Block counts fix the factors (with the seed) and the parallelism of each
+    # half-step; they grow with the cluster, never below the service default.
+    slots = training_rows.sparkSession.sparkContext.defaultParallelism
+    for key in ("numUserBlocks", "numItemBlocks"):
+        overrides.setdefault(key, max(int(ALS_PARAMS[key]), slots))
     params = {**ALS_PARAMS, **overrides}
-    fitted = estimator(**overrides).fit(training_rows)
+    # ALS scans its input more than once while it builds rating blocks; keep
+    # the projected rows (three numbers a row) for the duration of the fit.
+    cached = training_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = estimator(**overrides).fit(cached)
+    finally:
+        cached.unpersist()
     return FactorModel(
         fitted.userFactors,
         fitted.itemFactors,
