@@ -217,3 +217,19 @@ def holdout_split(training_rows: DataFrame, test_percent: int = 20, seed: int =
     test = marked.where(F.col("_bucket") < test_percent).drop("_bucket")
     train_rows = marked.where(F.col("_bucket") >= test_percent).drop("_bucket")
     return train_rows, test
+
+
+SAVED_MODEL_RMSE_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(userID AS INTEGER) AS userID, TRY_CAST(movieID AS INTEGER) AS movieID, rating
+  FROM movie_ratings
+  WHERE userID IS NOT NULL AND movieID IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+s AS (
+  SELECT CAST(list_sum([CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE)
+                        FOR i IN range(1, len(u.features) + 1)]) AS FLOAT) AS score, r.rating
+  FROM r JOIN saved_user_factors u ON r.userID = u.id JOIN saved_item_factors m ON r.movieID = m.id)
+SELECT count(*) AS n_scored,
+       sqrt(avg(power(CAST(score AS DOUBLE) - CAST(rating AS DOUBLE), 2))) AS rmse,
+       avg(abs(CAST(score AS DOUBLE) - CAST(rating AS DOUBLE))) AS mae
+FROM s
+"""

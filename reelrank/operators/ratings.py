@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators.catalog import movie_genres, movie_titles
+from reelrank.operators.sketches import approx_distinct
 from reelrank.schemas import FORM_TIMESTAMP
 
 def is_valid() -> F.Column:
@@ -342,12 +343,9 @@ FROM ({TYPED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND "timestamp" <> -1 G
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per movie, a HyperLogLog++ estimate of its distinct raters (mergeable, skew-safe)."""
-    return (
-        ratings.where(F.col("movieID").isNotNull() & F.col("userID").isNotNull())
-        .groupBy("movieID")
-        .agg(F.approx_count_distinct("userID", rsd).alias("approx_users"))
-    )
+    """Per movie, an estimate of its distinct raters: a HyperLogLog++ sketch, exact when small."""
+    rows = ratings.where(F.col("movieID").isNotNull() & F.col("userID").isNotNull())
+    return approx_distinct(rows, ["movieID"], "userID", "approx_users", rsd)
 
 
 def approx_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -23,6 +23,7 @@ from reelrank.functions.scoring import dot
 from reelrank.operators.catalog import movie_titles
 from reelrank.operators.ratings import TYPED_RATINGS_SQL, VALID_RATINGS_SQL, training_input
 from reelrank.operators.sizing import broadcast_if_small
+from reelrank.operators.sketches import approx_distinct
 from reelrank.schemas import FORM_TIMESTAMP
 
 
@@ -341,12 +342,11 @@ GROUP BY user_id
 
 
 def approx_daily_active_users(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: HyperLogLog++ estimate of distinct users, exact distinct requests."""
+    """Per UTC day: estimated distinct users (HyperLogLog++, exact when small), exact distinct requests."""
     rows = requests.where(F.col("user_id").isNotNull()).withColumn("day", utc_day("requested_at"))
-    return rows.groupBy("day").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-        F.countDistinct("request_id").alias("requests"),
-    )
+    users = approx_distinct(rows, ["day"], "user_id", "approx_users", rsd)
+    counts = rows.groupBy("day").agg(F.countDistinct("request_id").alias("requests"))
+    return users.join(counts, "day")
 
 
 def history_with_predictions(

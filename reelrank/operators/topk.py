@@ -202,3 +202,39 @@ def coverage(recommendations: DataFrame) -> DataFrame:
 def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     """Recommendations with the movie's title (``movieID, title``), NULL when unlisted."""
     return recommendations.join(titles, "movieID", "left")
+
+
+_SCORES_SQL = """
+SELECT CAST(u.id AS INTEGER) AS userID, CAST(m.id AS INTEGER) AS movieID,
+       CAST(list_sum([CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE)
+                      FOR i IN range(1, len(u.features) + 1)]) AS FLOAT) AS score
+FROM saved_user_factors u, saved_item_factors m
+"""
+
+# Ties are broken by the smaller movieID, as ``recommend`` does.
+RECOMMEND_ALL_USERS_SQL = f"""
+SELECT userID, CAST(rank AS INTEGER) AS rank, movieID, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY userID ORDER BY score DESC, movieID) AS rank
+  FROM ({_SCORES_SQL})) WHERE rank <= 5
+"""
+
+RECOMMEND_UNRATED_SQL = f"""
+SELECT userID, CAST(rank AS INTEGER) AS rank, movieID, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY userID ORDER BY score DESC, movieID) AS rank
+  FROM ({_SCORES_SQL}) s
+  WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.userID = s.userID AND r.movieID = s.movieID))
+WHERE rank <= 5
+"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+SELECT movieID, count(*) AS n_users, count(*) FILTER (WHERE rank = 1) AS n_first
+FROM ({RECOMMEND_ALL_USERS_SQL}) GROUP BY movieID
+"""
+
+RECOMMEND_ROUTE_TITLES_SQL = f"""
+WITH t AS (SELECT CAST(movieID AS INTEGER) AS movieID, min(title) AS title FROM movie_catalog
+           WHERE movieID IS NOT NULL GROUP BY 1)
+SELECT CAST(r.userID AS BIGINT) AS user_id, r.rank, r.movieID, t.title, r.score
+FROM ({RECOMMEND_ALL_USERS_SQL}) r LEFT JOIN t ON r.movieID = t.movieID
+WHERE r.userID IN (SELECT user_id FROM api_requests WHERE route = 'recommend')
+"""
