@@ -255,6 +255,20 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fold_in_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five for users the stored model lacks, from their folded-in vectors.
+
+    New raters are served from the stored movie vectors right away, before
+    the next refit puts them in the model.
+    """
+    folded = model.fold_in(
+        ratings.training_input(tables.ratings(spark, data_dir)),
+        tables.user_factors(spark, data_dir),
+        tables.item_factors(spark, data_dir),
+    ).select(F.col("userID").alias("id"), "features")
+    return topk.recommend(folded, tables.item_factors(spark, data_dir))
+
+
 def user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for users missing from the stored model, movie vectors held fixed."""
     return model.fold_in(

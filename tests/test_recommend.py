@@ -125,3 +125,15 @@ def test_onboarding_sample_follows_md5_order(spark):
         spark.createDataFrame([(7,)], "userID bigint"), spark.createDataFrame([(1,), (2,)], "movieID int")
     ).collect()
     assert sorted(r.movieID for r in few) == [1, 2]
+
+
+def test_fold_in_recommendations_rank_folded_vectors(spark, small_dir):
+    from reelrank.operators import model, ratings
+    from reelrank.plans import reports
+
+    rows = ratings.training_input(tables.ratings(spark, small_dir))
+    uf, itf = tables.user_factors(spark, small_dir), tables.item_factors(spark, small_dir)
+    folded = [(r.userID, list(r.features)) for r in model.fold_in(rows, uf, itf).collect()]
+    items = [(r.id, list(r.features)) for r in itf.collect()]
+    got = as_lists(reports.fold_in_recommendations(spark, small_dir))
+    assert got == brute_force(folded, items, 5)
