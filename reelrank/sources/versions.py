@@ -1,7 +1,7 @@
 """A versioned table store on plain Parquet folders.
 
 Parquet has no transactions, so a table is never overwritten in place. Each
-save writes a new folder ``<root>/<table>/v<number>``; only after Spark's
+save writes a new folder ``<root>/<table>/version=<number>``; only after Spark's
 write has succeeded is a ``_COMMITTED`` marker written beside the data,
 holding small JSON metadata (for a model: its rank, training parameters and
 the ratings version it was fitted on). Readers take the newest folder that has
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.sources import fs
 
 MARKER = "_COMMITTED"
-_VERSION_DIR = re.compile(r"^v(\d{6})$")
+_VERSION_DIR = re.compile(r"^version=(\d{6})$")
+VERSION = "version"
 
 
 class VersionStore:
@@ -46,7 +47,7 @@ class VersionStore:
         return sorted(out)
 
     def path(self, table: str, version: int) -> str:
-        return f"{self._table_dir(table)}/v{version:06d}"
+        return f"{self._table_dir(table)}/{VERSION}={version:06d}"
 
     def latest(self, table: str) -> int | None:
         found = self.versions(table)
@@ -102,7 +103,10 @@ class VersionStore:
         paths = [self.path(table, v) for v in self.versions(table)]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        # Version folders are named like partitions, so versions that are
+        # themselves partitioned read back as one table.
+        reader = self.spark.read.option("basePath", self._table_dir(table))
+        return reader.parquet(*paths).drop(VERSION)
 
     def committed(self, table: str, **wanted) -> bool:
         """Whether a complete version of ``table`` has all ``wanted`` metadata items."""

@@ -28,6 +28,7 @@ from reelrank.operators.sizing import broadcast_if_small
 from reelrank.sources.versions import VersionStore
 
 BATCH = "batch_id"
+PART = "part"
 
 
 class IncrementalAggregate:
@@ -38,8 +39,10 @@ class IncrementalAggregate:
         key: list[str],
         groups: list[str],
         aggregate: Callable[[DataFrame], DataFrame],
+        partition: Callable[[DataFrame], F.Column] | None = None,
     ):
         self.store = store
+        self.partition = partition
         self.facts_table = f"{name}_facts"
         self.result_table = f"{name}_result"
         self.key = key
@@ -60,13 +63,19 @@ class IncrementalAggregate:
                 keys = new.select(*self.key)
                 known = seen.select(*self.key).join(broadcast_if_small(keys), self.key, "left_semi")
                 new = new.join(known, self.key, "left_anti")
-            version = store.write(new.withColumn(BATCH, F.lit(batch_id)), self.facts_table, {BATCH: batch_id})
+            new = new.withColumn(BATCH, F.lit(batch_id)).withColumn(PART, self._part(new))
+            version = store.write_partitioned(new, self.facts_table, [PART], {BATCH: batch_id})
         added = store.read(self.facts_table, version)
-        touched = added.select(*self.groups).distinct()
+        # Facts are partitioned by a coarse function of the group (a day), so
+        # the recount reads only the partitions of the groups this batch touched.
+        touched = broadcast_if_small(added.select(*self.groups, PART).distinct())
         everything = store.read_all(self.facts_table)
-        updated = self.aggregate(everything.join(touched, self.groups, "left_semi"))
+        updated = self.aggregate(everything.join(touched, [*self.groups, PART], "left_semi"))
         store.write(updated.withColumn(BATCH, F.lit(batch_id)), self.result_table, {BATCH: batch_id})
 
+    def _part(self, facts: DataFrame) -> F.Column:
+        return self.partition(facts) if self.partition is not None else F.lit(0)
+
     def result(self) -> DataFrame | None:
         """The current aggregate: the newest row of each group, or None before any batch."""
         rows = self.store.read_all(self.result_table)

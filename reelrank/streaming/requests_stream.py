@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.functions.times import utc_day
 from reelrank.operators import catalog, topk
 from reelrank.operators.sizing import broadcast_if_small
 from reelrank.session import fresh_dir
@@ -98,7 +99,14 @@ def window_totals(facts: DataFrame) -> DataFrame:
 
 def route_window_counts(spark: SparkSession, request_stream: DataFrame, store: VersionStore) -> DataFrame:
     """Consume ``request_stream`` into exact per-route five-minute counts."""
-    counts = IncrementalAggregate(store, "route_windows", ["request_id"], ["window_start", "route"], window_totals)
+    counts = IncrementalAggregate(
+        store,
+        "route_windows",
+        ["request_id"],
+        ["window_start", "route"],
+        window_totals,
+        lambda f: utc_day(f["window_start"]),
+    )
     run_batches(
         request_stream,
         lambda batch, batch_id: counts.apply(request_facts(batch), batch_id),

@@ -76,7 +76,7 @@ def test_versions_never_overwrite_and_readers_take_newest_complete(spark, tmp_pa
     # The first version is still readable while later ones exist.
     assert store.read("ratings", 1).count() == 7
     # A folder without the completion marker is ignored by readers.
-    (tmp_path / "store" / "ratings" / "v000009").mkdir()
+    (tmp_path / "store" / "ratings" / "version=000009").mkdir()
     assert store.latest("ratings") == 3
 
 
