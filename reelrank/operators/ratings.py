@@ -342,6 +342,62 @@ FROM ({TYPED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND "timestamp" <> -1 G
 """
 
 
+def rating_drift_by_month(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar month: mean of valid ratings, off-scale share and change of the mean.
+
+    A rating is off-scale when it is valid but not a half star from 0.5 to 5.0;
+    a month whose share jumps, or whose mean moves against the month before,
+    points at a client writing broken values. ``avg_change`` compares with the
+    previous calendar month and is NULL when that month has no valid rating.
+    The monthly table is computed once (partial aggregates before the shuffle)
+    and joined to itself shifted by one month; it has one row per month, so
+    no window over the whole log is needed.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast(T.IntegerType()))
+    good = F.col("rating").isNotNull() & ~F.isnan("rating")
+    off_scale = good & ~F.col("rating").isin(*STAR_VALUES)
+    monthly = (
+        ratings.where(F.col("timestamp").isNotNull() & (F.col("timestamp") != FORM_TIMESTAMP))
+        .withColumn("month", F.trunc(day, "month"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(good, 1)).alias("n_valid"),
+            F.count(F.when(off_scale, 1)).alias("n_off_scale"),
+            F.avg(F.when(good, F.col("rating").cast(T.DoubleType()))).alias("avg_rating"),
+        )
+        .withColumn(
+            "off_scale_share",
+            F.when(F.col("n_valid") > 0, F.col("n_off_scale") / F.col("n_valid")),
+        )
+    )
+    previous = monthly.select(
+        F.add_months("month", 1).alias("month"), F.col("avg_rating").alias("previous_avg")
+    )
+    return (
+        monthly.join(previous, "month", "left")
+        .withColumn("avg_change", F.col("avg_rating") - F.col("previous_avg"))
+        .select("month", "n_rows", "n_valid", "n_off_scale", "off_scale_share", "avg_rating", "avg_change")
+    )
+
+
+RATING_DRIFT_BY_MONTH_SQL = f"""
+WITH monthly AS (
+  SELECT CAST(date_trunc('month', make_timestamp(CAST("timestamp" AS BIGINT) * 1000000)) AS DATE) AS month,
+         count(*) AS n_rows,
+         count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS n_valid,
+         count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)
+                          AND NOT (rating * 2 = round(rating * 2) AND rating BETWEEN 0.5 AND 5.0)) AS n_off_scale,
+         avg(CAST(rating AS DOUBLE)) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS avg_rating
+  FROM ({TYPED_RATINGS_SQL}) WHERE "timestamp" IS NOT NULL AND "timestamp" <> -1 GROUP BY 1
+)
+SELECT m.month, m.n_rows, m.n_valid, m.n_off_scale,
+       CASE WHEN m.n_valid > 0 THEN m.n_off_scale / m.n_valid END AS off_scale_share,
+       m.avg_rating, m.avg_rating - p.avg_rating AS avg_change
+FROM monthly m LEFT JOIN monthly p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per movie, an estimate of its distinct raters: a HyperLogLog++ sketch, exact when small."""
     rows = ratings.where(F.col("movieID").isNotNull() & F.col("userID").isNotNull())

@@ -103,6 +103,11 @@ def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.ratings_by_month(tables.ratings(spark, data_dir))
 
 
+def rating_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rating, share of off-scale values and change of the mean."""
+    return ratings.rating_drift_by_month(tables.ratings(spark, data_dir))
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per movie."""
     return ratings.approx_distinct_raters(tables.ratings(spark, data_dir))
