@@ -127,6 +127,25 @@ def test_onboarding_sample_follows_md5_order(spark):
     assert sorted(r.movieID for r in few) == [1, 2]
 
 
+def test_onboarding_sample_merges_several_movie_blocks(spark, monkeypatch):
+    from reelrank.operators import blocks
+
+    monkeypatch.setattr(blocks, "RIGHT_BLOCK_ROWS", 3)
+    movies = list(range(1, 30)) + [1001, 99999]
+    users = [2, 17, 2**31 - 1]
+    # A NULL user id is dropped; repeated user ids are expected to be distinct upstream.
+    got = onboarding.onboarding_sample(
+        spark.createDataFrame([(u,) for u in users] + [(None,)], "userID bigint"),
+        spark.createDataFrame([(m,) for m in movies], "movieID int"),
+    ).collect()
+    for u in users:
+        want = [m for _, m in sorted((onboarding.draw_key(42, u, m), m) for m in movies)[:5]]
+        mine = sorted((r for r in got if r.userID == u), key=lambda r: r.rank)
+        assert [r.rank for r in mine] == [1, 2, 3, 4, 5]
+        assert [r.movieID for r in mine] == want
+    assert {r.userID for r in got} == set(users)
+
+
 def test_fold_in_recommendations_rank_folded_vectors(spark, small_dir):
     from reelrank.operators import model, ratings
     from reelrank.plans import reports
