@@ -31,6 +31,22 @@ BATCH = "batch_id"
 PART = "part"
 
 
+def partitions_of(facts: DataFrame) -> list[str]:
+    """The distinct partition values of one batch's facts, as text.
+
+    Partitions are coarse (days), so a batch touches few of them; the list
+    comes to the driver to become a static filter the scan can prune with.
+    """
+    return [r[0] for r in facts.select(F.col(PART).cast(T.StringType())).distinct().collect()]
+
+
+def in_parts(parts: list[str]) -> F.Column:
+    """Rows whose partition value is one of ``parts`` (compared as text, whatever type was inferred)."""
+    text = F.col(PART).cast(T.StringType())
+    wanted = text.isin([p for p in parts if p is not None])
+    return wanted | text.isNull() if None in parts else wanted
+
+
 class IncrementalAggregate:
     def __init__(
         self,
@@ -57,19 +73,24 @@ class IncrementalAggregate:
         version = store.find(self.facts_table, batch_id=batch_id)
         if version is None:
             new = facts.dropDuplicates(self.key)
+            new = new.withColumn(PART, self._part(new))
             seen = store.read_all(self.facts_table)
             if seen is not None:
-                # Only keys of this batch are looked up in the recorded facts.
+                # Copies of a key are equal rows, so they share a partition:
+                # only this batch's partitions are read, and in them only
+                # this batch's keys are looked up.
+                seen = seen.where(in_parts(partitions_of(new)))
                 keys = new.select(*self.key)
                 known = seen.select(*self.key).join(broadcast_if_small(keys), self.key, "left_semi")
                 new = new.join(known, self.key, "left_anti")
-            new = new.withColumn(BATCH, F.lit(batch_id)).withColumn(PART, self._part(new))
+            new = new.withColumn(BATCH, F.lit(batch_id))
             version = store.write_partitioned(new, self.facts_table, [PART], {BATCH: batch_id})
         added = store.read(self.facts_table, version)
-        # Facts are partitioned by a coarse function of the group (a day), so
-        # the recount reads only the partitions of the groups this batch touched.
+        # Facts are partitioned by a coarse function of the group (a day): the
+        # recount reads only the partitions this batch touched (a static
+        # filter, so the scan prunes the others), then only its groups.
         touched = broadcast_if_small(added.select(*self.groups, PART).distinct())
-        everything = store.read_all(self.facts_table)
+        everything = store.read_all(self.facts_table).where(in_parts(partitions_of(added)))
         updated = self.aggregate(everything.join(touched, [*self.groups, PART], "left_semi"))
         store.write(updated.withColumn(BATCH, F.lit(batch_id)), self.result_table, {BATCH: batch_id})
 
