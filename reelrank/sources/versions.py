@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources import fs
@@ -106,7 +107,14 @@ class VersionStore:
         # Version folders are named like partitions, so versions that are
         # themselves partitioned read back as one table.
         reader = self.spark.read.option("basePath", self._table_dir(table))
-        return reader.parquet(*paths).drop(VERSION)
+        try:
+            return reader.parquet(*paths).drop(VERSION)
+        except AnalysisException as exc:
+            # A partitioned write of no rows leaves no data files; when every
+            # version is such, nothing has been recorded yet.
+            if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
 
     def committed(self, table: str, **wanted) -> bool:
         """Whether a complete version of ``table`` has all ``wanted`` metadata items."""

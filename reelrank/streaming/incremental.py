@@ -84,6 +84,9 @@ class IncrementalAggregate:
                 known = seen.select(*self.key).join(broadcast_if_small(keys), self.key, "left_semi")
                 new = new.join(known, self.key, "left_anti")
             new = new.withColumn(BATCH, F.lit(batch_id))
+            if new.isEmpty():
+                # Nothing new: no group changes (a replay finds nothing either).
+                return
             version = store.write_partitioned(new, self.facts_table, [PART], {BATCH: batch_id})
         added = store.read(self.facts_table, version)
         # Facts are partitioned by a coarse function of the group (a day): the

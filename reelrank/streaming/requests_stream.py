@@ -12,7 +12,7 @@ from reelrank.operators.sizing import broadcast_if_small
 from reelrank.session import fresh_dir
 from reelrank.sources import tables
 from reelrank.sources.versions import VersionStore
-from reelrank.streaming.incremental import IncrementalAggregate
+from reelrank.streaming.incremental import PART, IncrementalAggregate, in_parts, partitions_of
 from reelrank.streaming.runner import run_batches, stream_table
 
 ANSWERS = "recommend_answers"
@@ -46,17 +46,20 @@ class RecommendAnswers:
             return
         asked = (
             batch.where((F.col("route") == "recommend") & F.col("user_id").isNotNull())
-            .select("request_id", "user_id")
+            .select("request_id", "user_id", utc_day("requested_at").alias(PART))
             .dropDuplicates(["request_id"])
         )
         answered = store.read_all(ANSWERS)
         if answered is not None:
             # Rows logged twice, even in different batches, are answered once.
+            # Copies share their request time, so only this batch's days of
+            # answers are read (the answers are partitioned by request day).
+            answered = answered.where(in_parts(partitions_of(asked)))
             keys = broadcast_if_small(asked.select("request_id"))
             seen = answered.select("request_id").join(keys, "request_id", "left_semi").distinct()
             asked = asked.join(seen, "request_id", "left_anti")
-        answers = broadcast_if_small(asked).join(self.titled, "user_id").select(*ANSWER_SCHEMA.fieldNames())
-        store.write(answers, ANSWERS, {BATCH: batch_id})
+        answers = broadcast_if_small(asked).join(self.titled, "user_id").select(*ANSWER_SCHEMA.fieldNames(), PART)
+        store.write_partitioned(answers, ANSWERS, [PART], {BATCH: batch_id})
 
     def result(self, spark: SparkSession) -> DataFrame:
         rows = self.store.read_all(ANSWERS)

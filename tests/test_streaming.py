@@ -88,3 +88,34 @@ def test_recommend_stream_answers_each_request_once(spark, small_dir):
     asked = requests.on_route(tables.requests(spark, small_dir), "recommend").select("request_id", "user_id").distinct()
     want = asked.join(want, "user_id").select("request_id", "user_id", "rank", "movieID", "title", "score")
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_recommend_answers_after_an_empty_batch_and_across_days(spark, tmp_path):
+    from datetime import datetime
+
+    # Requests and recommendations are made up for the test.
+    titled = spark.createDataFrame(
+        [(1, 1, 10, "A", 2.0), (1, 2, 11, "B", 1.0), (2, 1, 12, "C", 3.0)],
+        "userID int, rank int, movieID int, title string, score float",
+    )
+    schema = "request_id bigint, user_id bigint, route string, method string, requested_at timestamp"
+    day1, day2 = datetime(2024, 1, 1, 23, 59), datetime(2024, 1, 2, 0, 1)
+    batches = [
+        [(1, 1, "home", "GET", day1)],
+        [(2, 1, "recommend", "GET", day1), (3, 2, "recommend", "GET", day2), (4, 9, "recommend", "GET", day2)],
+        [(2, 1, "recommend", "GET", day1), (5, 2, "recommend", "GET", day1), (6, None, "recommend", "GET", day2)],
+    ]
+    sink = requests_stream.RecommendAnswers(VersionStore(spark, str(tmp_path / "store")), titled)
+    for batch_id, rows in enumerate(batches):
+        sink.apply(spark.createDataFrame(rows, schema), batch_id)
+    sink.apply(spark.createDataFrame(batches[2], schema), 2)
+    got = as_multiset(sink.result(spark).collect())
+    want = as_multiset(
+        [
+            (2, 1, 1, 10, "A", 2.0),
+            (2, 1, 2, 11, "B", 1.0),
+            (3, 2, 1, 12, "C", 3.0),
+            (5, 2, 1, 12, "C", 3.0),
+        ]
+    )
+    assert got == want
