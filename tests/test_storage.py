@@ -100,3 +100,15 @@ def test_ingest_jobs_keep_every_row(spark, small_dir):
     raw_r = tables.read_table(spark, small_dir, tables.MOVIE_RATINGS)
     stored_r = storage.movie_ratings_ingest(spark, small_dir)
     assert as_multiset(stored_r.collect()) == as_multiset(raw_r.collect())
+
+
+def test_read_all_treats_versions_without_files_as_nothing_yet(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    store = VersionStore(spark, str(tmp_path / "store"))
+    empty = spark.range(0).select(F.col("id").alias("k"), F.lit(1).alias("part"))
+    store.write_partitioned(empty, "t", ["part"], {"batch_id": 0})
+    assert store.read_all("t") is None
+    rows = spark.range(3).select(F.col("id").alias("k"), F.lit(2).alias("part"))
+    store.write_partitioned(rows, "t", ["part"], {"batch_id": 1})
+    assert sorted(r.k for r in store.read_all("t").collect()) == [0, 1, 2]
