@@ -1,16 +1,13 @@
 """Where jobs keep the tables and models they write.
 
 Stored versions must live on storage every executor can reach. On a cluster
-that is the folder named by ``spark.checkpoint.dir``; a job reads it from the
-session. Only when the session names none (a local run or a test) does
-``checkpoint_root`` make a private folder and register it as the checkpoint
-folder of the context.
+that is the folder named by ``spark.checkpoint.dir``, which a job reads from
+the session. A session that names none cannot run jobs that store something.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,14 +16,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is unset."""
+    """The shared checkpoint folder of the session; fails if the session names none."""
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="reelrank-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach, before the session starts")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
