@@ -136,7 +136,10 @@ def designed_page(prose: list[str], random: np.random.Generator) -> str:
 def fit(web: DataFrame) -> Trees | None:
     """Fit the trees on the SAMPLE_PAGES pages with the smallest hashes; None if those have no text."""
     spark = web.sparkSession
-    rows = web.select("html").where("length(html) > 0").orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    filled = web.select("html").where("length(html) > 0").withColumn("hash", F.pmod(F.xxhash64("html"), F.lit(1 << 30)))
+    # Hashes below this bound keep a few times the pages wanted, so that tasks don't each send as many.
+    bound = (1 << 30) * (4 * SAMPLE_PAGES / max(1, filled.count()))
+    rows = filled.where(F.col("hash") < bound).orderBy("hash", "html").limit(SAMPLE_PAGES).collect()
     found = [parse(row.html) for row in rows]
     prose = sorted({text for _, blocks in found for _, text in blocks if len(text) > 60}) or sorted({text for _, blocks in found for _, text in blocks})
     if not prose:
