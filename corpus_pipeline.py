@@ -30,7 +30,8 @@ def cut_copied_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    # Copies grow with the corpus, so they are never broadcast, however few a small corpus has.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

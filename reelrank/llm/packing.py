@@ -31,7 +31,7 @@ from reelrank.llm.tables import documents, stored, texts
 VOCABULARY = "byte_bpe_50k.json"
 WINDOW = 1024
 END = 0
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
 #: Terms of a piece that are looked up, those of the greatest weight.
 QUERY_TERMS = 24
 REMEMBERED_CHUNKS = 500_000
@@ -97,6 +97,7 @@ def term_weights(tokens: DataFrame, size: int) -> np.ndarray:
     """BM25's inverse document frequency of every token id, counted over all documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_encoder.cache_clear()  # the ids are stored, so this worker can free what it remembers
         seen, n = np.zeros(size + 1, np.int64), 0
         for batch in batches:
             for ids in batch.column("ids"):
@@ -208,9 +209,9 @@ def packed(docs: DataFrame, file: bytes) -> DataFrame:
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         names, held, n = [], [], 0
         for batch in batches:
-            for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+            for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
                 names.append(name)
-                held.append(np.frombuffer(ids, "<u4"))
+                held.append(np.frombuffer(ids.as_py(), "<u4"))
                 n += len(held[-1])
                 if n >= SHARD_TOKENS:
                     yield names, held
@@ -219,6 +220,7 @@ def packed(docs: DataFrame, file: bytes) -> DataFrame:
             yield names, held
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_encoder.cache_clear()
         base = TaskContext.get().partitionId() << 36
         for names, held in shards(batches):
             pieces = np.array(list(pack_shard(held, idf)), np.int64)

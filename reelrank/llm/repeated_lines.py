@@ -105,7 +105,8 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     id stay as they are. Rows that share an id are one document, and lose the same lines.
     """
     runs = copied_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("line", "span")).alias("runs"))
-    joined = docs.alias("docs").join(runs.withColumnRenamed("doc_id", "run_doc_id").alias("runs"), F.col("docs.doc_id") == F.col("runs.run_doc_id"), "left")
+    # Copied runs grow with the corpus, so they are never broadcast, however few a small corpus has.
+    joined = docs.alias("docs").join(runs.withColumnRenamed("doc_id", "run_doc_id").alias("runs").hint("merge"), F.col("docs.doc_id") == F.col("runs.run_doc_id"), "left")
     others = [F.col(f"docs.`{name}`") for name in docs.columns if name not in ("text", "removed_lines")]
     cut = joined.select(*others, _without(F.col("docs.text"), F.col("runs.runs")).alias("cut"))
     return cut.select(*[F.col("cut.text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name != "removed_lines"], "cut.removed_lines")

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Bytes hashed at a time, which bounds a task's memory; a longer text forms a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -65,7 +65,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Hashes of all words in order, and the position of each text's first word among them."""
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     inside = ~_SPACE[data]
     starts_here, ends_here = inside.copy(), inside.copy()
     starts_here[1:] &= ~inside[:-1]
