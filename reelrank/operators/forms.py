@@ -165,7 +165,7 @@ def accepted_with_keys(parsed: DataFrame) -> DataFrame:
 
 def new_user_ids(forms: DataFrame, ratings_before: DataFrame) -> DataFrame:
     """Distinct form submitters with no rating row in ``ratings_before``."""
-    raters = ratings_before.select(F.col("userID").cast(T.LongType()).alias("userID"))
+    raters = ratings_before.select(F.col("userID").cast(T.LongType()).alias("userID")).distinct()
     return forms.select("userID").distinct().join(raters, "userID", "left_anti")
 
 

@@ -69,8 +69,8 @@ def estimator(**overrides) -> ALS:
 def train(training_rows: DataFrame, ratings_version: int | None = None, **overrides) -> FactorModel:
     """Fit the model on valid rating rows (``userID, movieID, rating``; repeats count).
 
-    Factors depend on the seed and on the numbers of user and item blocks,
-    which are pinned, so refitting the same input gives the same factors.
+    Factors depend on the seed and on the numbers of user and item blocks, which follow
+    the cluster's slots, so refitting the same input on the same cluster gives the same factors.
     """
     # Block counts fix the factors (with the seed) and the parallelism of each
     # half-step; they grow with the cluster, never below the service default.
@@ -94,9 +94,12 @@ def train(training_rows: DataFrame, ratings_version: int | None = None, **overri
     )
 
 
-def save(store: VersionStore, model: FactorModel) -> FactorModel:
-    """Store the model as a new version (never over the one it was loaded from)."""
-    meta = {"rank": model.rank, "params": model.params, "ratings_version": model.ratings_version}
+def save(store: VersionStore, model: FactorModel, origin: str | None = None) -> FactorModel:
+    """Store the model as a new version (never over the one it was loaded from).
+
+    ``origin`` names the factor files of a model that was imported, not trained.
+    """
+    meta = {"rank": model.rank, "params": model.params, "ratings_version": model.ratings_version, "origin": origin}
     table = model.sides()
     version = store.write_partitioned(table, MODEL_TABLE, ["side"], meta)
     return load(store, version)

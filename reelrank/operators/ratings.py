@@ -398,10 +398,10 @@ FROM monthly m LEFT JOIN monthly p ON p.month = CAST(m.month - INTERVAL 1 MONTH
 """
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     """Per movie, an estimate of its distinct raters: a HyperLogLog++ sketch, exact when small."""
     rows = ratings.where(F.col("movieID").isNotNull() & F.col("userID").isNotNull())
-    return approx_distinct(rows, ["movieID"], "userID", "approx_users", rsd)
+    return approx_distinct(rows, ["movieID"], "userID", "approx_users")
 
 
 def approx_rating_median(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -326,7 +326,7 @@ def cold_start_requests(requests: DataFrame, ratings: DataFrame, user_factors: D
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_seen"))
     )
-    raters = ratings.select(F.col("userID").cast(T.LongType()).alias("user_id"))
+    raters = ratings.select(F.col("userID").cast(T.LongType()).alias("user_id")).distinct()
     stored = user_factors.select(F.col("id").cast(T.LongType()).alias("user_id"))
     return per_user.join(raters, "user_id", "left_anti").join(stored, "user_id", "left_anti")
 
@@ -341,10 +341,10 @@ GROUP BY user_id
 """
 
 
-def approx_daily_active_users(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(requests: DataFrame) -> DataFrame:
     """Per UTC day: estimated distinct users (HyperLogLog++, exact when small), exact distinct requests."""
     rows = requests.where(F.col("user_id").isNotNull()).withColumn("day", utc_day("requested_at"))
-    users = approx_distinct(rows, ["day"], "user_id", "approx_users", rsd)
+    users = approx_distinct(rows, ["day"], "user_id", "approx_users")
     counts = rows.groupBy("day").agg(F.countDistinct("request_id").alias("requests"))
     return users.join(counts, "day")
 

@@ -1,59 +1,15 @@
-"""Approximate distinct counts: sketches for the heavy groups, exact counts for the rest.
-
-HyperLogLog++ (``approx_count_distinct``) keeps a mergeable sketch per group,
-so a group holding a large share of the rows is combined from partial
-sketches instead of shuffling its distinct values. Spark's sketch is dense,
-though: about 13 KB per group at ``rsd = 0.01``, held by every task that sees
-the group. For a group with few rows per task that costs more than the rows
-themselves, and a task seeing tens of thousands of groups would hold hundreds
-of megabytes of sketches.
-
-So only heavy groups are sketched: those holding at least ``1 / heavy_share``
-of all rows. There are at most ``heavy_share`` of them, which bounds both the
-sketch memory of a task and the broadcast list of heavy keys. Every other
-group is counted exactly; each holds less than that share of the rows, so the
-exact count (deduplicated map-side, then shuffled by value) never meets a hot
-group. A heavy group whose estimate is small (many rows, few distinct values)
-is recounted exactly too, because the sketch's relative error would be an
-absolute miss of a value or two there.
-"""
+"""Approximate distinct counts with one mergeable sketch per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-HEAVY_SHARE = 1000
+#: Logarithm of a sketch's buckets: counts are within about 1.3% and a sketch grows to 16 KB at most.
+LOG_BUCKETS = 14
 
 
-def approx_distinct(
-    rows: DataFrame,
-    groups: list[str],
-    column: str,
-    name: str,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-    heavy_share: int = HEAVY_SHARE,
-) -> DataFrame:
-    """Per group of ``groups``: ``name``, the distinct count of ``column`` (estimated for heavy groups)."""
-    rows = rows.select(*groups, column)
-    sizes = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.sum("_rows").alias("total")).first()["total"] or 0
-    # At most ``heavy_share`` groups can hold a 1/heavy_share share each.
-    heavy = sizes.where(F.col("_rows") * F.lit(heavy_share) >= F.lit(total)).select(*groups)
-    estimate = (
-        rows.join(F.broadcast(heavy), groups, "left_semi")
-        .groupBy(*groups)
-        .agg(F.approx_count_distinct(column, rsd).alias("_estimate"))
-        .where(F.col("_estimate") >= exact_below)
-    )
-    sketched = estimate.select(*groups)
-    exact = (
-        rows.join(F.broadcast(sketched), groups, "left_anti")
-        .groupBy(*groups)
-        .agg(F.countDistinct(column).alias(name))
-    )
-    return exact.unionByName(
-        estimate.select(*groups, F.col("_estimate").cast(T.LongType()).alias(name))
-    )
+def approx_distinct(rows: DataFrame, groups: list[str], column: str, name: str) -> DataFrame:
+    """Per group of ``groups``: ``name``, the estimated distinct count of ``column`` without NULLs."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(LOG_BUCKETS)))
+    return rows.groupBy(*groups).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name))

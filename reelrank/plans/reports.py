@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import catalog, forms, model, ratings, requests, topk
+from reelrank.plans.storage import REJECTED_PAIRS_TABLE, new_store
 from reelrank.sources import tables
 
 
@@ -292,8 +293,10 @@ def form_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_ratings_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Form pairs as typed rating rows, accepted or rejected with a reason."""
-    return forms.form_ratings_parse(tables.forms(spark, data_dir))
+    """Form pairs as typed rating rows, accepted or rejected with a reason; rejected ones are stored too."""
+    parsed = forms.form_ratings_parse(tables.forms(spark, data_dir))
+    new_store(spark, "form-ratings").write(forms.rejected(parsed), REJECTED_PAIRS_TABLE)
+    return parsed
 
 
 def new_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import forms, ratings
-from reelrank.session import fresh_dir
+from reelrank.session import fresh_dir, store_root
 from reelrank.sources import ingest, tables
 from reelrank.sources.versions import VersionStore
 
@@ -50,8 +50,8 @@ def movie_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_load_or_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open (or ingest) both tables and report their row counts."""
-    return open_dataset(spark, data_dir, new_store(spark, "dataset")).report()
+    """Open both tables in the lasting store of ``data_dir``, ingesting a missing one, and report their row counts."""
+    return open_dataset(spark, data_dir, VersionStore(spark, store_root(spark, data_dir))).report()
 
 
 def ratings_version_save(spark: SparkSession, data_dir: str) -> DataFrame:

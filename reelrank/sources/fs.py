@@ -21,6 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def origin(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the first data file of a table, which tell a replaced table from one that grew."""
+    fs, hpath = _fs_and_path(spark, path)
+    files = [s for s in fs.listStatus(hpath) if not s.getPath().getName().startswith(("_", "."))]
+    first = min(files, key=lambda s: s.getPath().getName())
+    return f"{first.getPath().getName()} {first.getLen()} {first.getModificationTime()}"
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty if it does not exist."""
     fs, hpath = _fs_and_path(spark, path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.sources import fs
 
 MARKER = "_COMMITTED"
-_VERSION_DIR = re.compile(r"^version=(\d{6})$")
+_VERSION_DIR = re.compile(r"^version=(\d+)$")
 VERSION = "version"
 
 
@@ -34,6 +34,8 @@ class VersionStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Complete versions never change, so each marker is looked up and read once.
+        self._markers: dict[tuple[str, int], dict | None] = {}
 
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -43,8 +45,12 @@ class VersionStore:
         out = []
         for name in fs.list_dirs(self.spark, self._table_dir(table)):
             m = _VERSION_DIR.match(name)
-            if m and fs.exists(self.spark, f"{self._table_dir(table)}/{name}/{MARKER}"):
-                out.append(int(m.group(1)))
+            if m is None:
+                continue
+            key = (table, int(m.group(1)))
+            if key in self._markers or fs.exists(self.spark, f"{self._table_dir(table)}/{name}/{MARKER}"):
+                self._markers.setdefault(key, None)
+                out.append(key[1])
         return sorted(out)
 
     def path(self, table: str, version: int) -> str:
@@ -81,7 +87,11 @@ class VersionStore:
         return version
 
     def meta(self, table: str, version: int) -> dict:
-        return json.loads(fs.read_text(self.spark, f"{self.path(table, version)}/{MARKER}"))
+        found = self._markers.get((table, version))
+        if found is None:
+            found = json.loads(fs.read_text(self.spark, f"{self.path(table, version)}/{MARKER}"))
+            self._markers[table, version] = found
+        return found
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A version of ``table`` (the newest complete one by default)."""

@@ -9,11 +9,10 @@ from pyspark.sql import types as T
 from reelrank.functions.times import utc_day
 from reelrank.operators import catalog, topk
 from reelrank.operators.sizing import broadcast_if_small
-from reelrank.session import fresh_dir
 from reelrank.sources import tables
 from reelrank.sources.versions import VersionStore
 from reelrank.streaming.incremental import PART, IncrementalAggregate, in_parts, partitions_of
-from reelrank.streaming.runner import run_batches, stream_table
+from reelrank.streaming.runner import lasting_store, run_batches, stream_table
 
 ANSWERS = "recommend_answers"
 BATCH = "batch_id"
@@ -74,7 +73,7 @@ def recommend_requests_stream(
     """Answer every recommend request of the request log, read as a stream, exactly once."""
     from reelrank.plans.modeling import import_saved_model, recommend, store_recommendations
 
-    store = VersionStore(spark, fresh_dir(spark, "recommend-stream"))
+    store = lasting_store(spark, "recommend-stream", data_dir, tables.API_REQUESTS)
     source = import_saved_model(spark, data_dir, store)
     titled = topk.with_titles(recommend(source), catalog.movie_titles(tables.movies(spark, data_dir)))
     stored = store_recommendations(store, titled, source, "recommended_titles")
@@ -122,6 +121,6 @@ def route_counts_windowed_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Requests and distinct users per route and five-minute window, from the log as a stream."""
-    store = VersionStore(spark, fresh_dir(spark, "route-windows"))
+    store = lasting_store(spark, "route-windows", data_dir, tables.API_REQUESTS)
     stream = stream_table(spark, data_dir, tables.API_REQUESTS, max_files_per_trigger)
     return route_window_counts(spark, stream, store)
