@@ -275,8 +275,11 @@ def repeated_ratings(ratings: DataFrame) -> DataFrame:
     equal to NaN, as ``distinct`` does.
     """
     keyed = ratings.where(F.col("userID").isNotNull() & F.col("movieID").isNotNull())
-    per_value = keyed.groupBy("userID", "movieID", "rating", "timestamp").agg(
-        F.count(F.lit(1)).alias("n")
+    # Copies collapse first, so a pair logged very often stays small; after that, one shuffle serves both counts.
+    per_value = (
+        keyed.groupBy("userID", "movieID", "rating", "timestamp")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("userID", "movieID")
     )
     good = F.col("rating").isNotNull() & ~F.isnan("rating")
     return (
@@ -424,9 +427,9 @@ def stale_model_users(ratings: DataFrame, user_factors: DataFrame) -> DataFrame:
     """Users with valid ratings but no stored factors, with their valid row counts."""
     return (
         training_input(ratings)
-        .join(user_factors.select(F.col("id").alias("userID")), "userID", "left_anti")
         .groupBy("userID")
         .agg(F.count(F.lit(1)).alias("n_ratings"))
+        .join(user_factors.select(F.col("id").alias("userID")), "userID", "left_anti")
     )
 
 

@@ -32,9 +32,9 @@ def on_route(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes)) if routes else requests
 
 
-def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id (rows logged twice are identical copies)."""
-    return requests.dropDuplicates(["request_id"])
+def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """``request_id`` and ``columns`` of each request once (rows logged twice are identical copies)."""
+    return requests.select("request_id", *columns).distinct()
 
 
 def asked_users(requests: DataFrame, *routes: str) -> DataFrame:
@@ -91,7 +91,7 @@ WHERE r.route = 'movie'
 
 def movie_route_json(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """``request_id, body`` of each movie request for a listed movie: ``{"<id>":"<title>"}``."""
-    asked = unique_requests(on_route(requests, "movie").where(F.col("movie_id").isNotNull()))
+    asked = unique_requests(on_route(requests, "movie").where(F.col("movie_id").isNotNull()), "movie_id")
     titles = movie_titles(movies).select(
         F.col("movieID").cast(T.LongType()).alias("movie_id"), "title"
     )
@@ -222,7 +222,7 @@ def route_answerability(
     lookup joins one row per distinct key however often it was requested.
     """
     keyed = (
-        unique_requests(requests)
+        unique_requests(requests, "route", "user_id", "movie_id")
         .groupBy("route", "user_id", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -278,7 +278,7 @@ FROM r GROUP BY route
 def request_route_daily(requests: DataFrame) -> DataFrame:
     """Per UTC day and route: distinct requests, distinct users and distinct POSTs."""
     return (
-        unique_requests(requests)
+        unique_requests(requests, "requested_at", "route", "user_id", "method")
         .withColumn("day", utc_day("requested_at"))
         .groupBy("day", "route")
         .agg(
@@ -300,7 +300,7 @@ FROM api_requests GROUP BY 1, 2
 def busiest_users(requests: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with the most distinct requests (ties: smaller id), with routes used."""
     per_user = (
-        unique_requests(requests.where(F.col("user_id").isNotNull()))
+        unique_requests(requests.where(F.col("user_id").isNotNull()), "user_id", "route")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("route").alias("routes"))
     )
@@ -322,7 +322,9 @@ FROM u ORDER BY requests DESC, user_id LIMIT 20
 def cold_start_requests(requests: DataFrame, ratings: DataFrame, user_factors: DataFrame) -> DataFrame:
     """Users asking for personal results who have neither ratings nor stored factors."""
     per_user = (
-        unique_requests(on_route(requests, "recommend", "predict", "history").where(F.col("user_id").isNotNull()))
+        unique_requests(
+            on_route(requests, "recommend", "predict", "history").where(F.col("user_id").isNotNull()), "user_id", "requested_at"
+        )
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_seen"))
     )

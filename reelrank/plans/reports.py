@@ -272,6 +272,9 @@ def fold_in_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.user_factors(spark, data_dir),
         tables.item_factors(spark, data_dir),
     ).select(F.col("userID").alias("id"), "features")
+    # The top-k counts its users before it scores them; read back from storage, they are folded in once.
+    store = new_store(spark, "fold-in")
+    folded = store.read("folded", store.write(folded, "folded"))
     return topk.recommend(folded, tables.item_factors(spark, data_dir))
 
 

@@ -72,8 +72,9 @@ class IncrementalAggregate:
             return
         version = store.find(self.facts_table, batch_id=batch_id)
         if version is None:
-            new = facts.dropDuplicates(self.key)
-            new = new.withColumn(PART, self._part(new))
+            # The batch is parsed once, though several steps below read its facts.
+            unique = facts.dropDuplicates(self.key)
+            new = batch = unique.withColumn(PART, self._part(unique)).persist()
             seen = store.read_all(self.facts_table)
             if seen is not None:
                 # Copies of a key are equal rows, so they share a partition:
@@ -84,10 +85,13 @@ class IncrementalAggregate:
                 known = seen.select(*self.key).join(broadcast_if_small(keys), self.key, "left_semi")
                 new = new.join(known, self.key, "left_anti")
             new = new.withColumn(BATCH, F.lit(batch_id))
-            if new.isEmpty():
-                # Nothing new: no group changes (a replay finds nothing either).
-                return
-            version = store.write_partitioned(new, self.facts_table, [PART], {BATCH: batch_id})
+            try:
+                if new.isEmpty():
+                    # Nothing new: no group changes (a replay finds nothing either).
+                    return
+                version = store.write_partitioned(new, self.facts_table, [PART], {BATCH: batch_id})
+            finally:
+                batch.unpersist()
         added = store.read(self.facts_table, version)
         # Facts are partitioned by a coarse function of the group (a day): the
         # recount reads only the partitions this batch touched (a static
@@ -111,7 +115,3 @@ class IncrementalAggregate:
             .where(F.col("_n") == 1)
             .drop("_n", BATCH)
         )
-
-
-def empty(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -75,7 +75,7 @@ def test_route_window_stream_equals_batch_counts(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
     want = (
-        requests.unique_requests(tables.requests(spark, small_dir))
+        requests.unique_requests(tables.requests(spark, small_dir), "requested_at", "route", "user_id")
         .groupBy(F.window("requested_at", "5 minutes").start.alias("window_start"), "route")
         .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("user_id").alias("users"))
     )
