@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators.blocks import block_pairs, map_block_pairs
+from reelrank.operators.sizing import broadcast_if_small
 from reelrank.schemas import TOP_K
 
 TOPK_SCHEMA = T.StructType(
@@ -199,6 +200,34 @@ def coverage(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def similar_movies(item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``movieID, rank, similar_movieID, similarity``: the ``k`` movies at the least angle to each movie.
+
+    The blocked top-k runs over vectors of length one, where a dot product is the cosine. A movie may be among its
+    own candidates, so one more is taken. Movies whose features are all zero have no direction and are left out.
+    """
+    features = F.transform("features", lambda x: x.cast(T.DoubleType()))
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    unit = (
+        item_factors.select("id", features.alias("features"))
+        .withColumn("length", length)
+        .where("length > 0")
+        .select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
+    )
+    near = recommend(unit, unit, k + 1).where("userID != movieID").select(F.col("userID").alias("id"), "movieID")
+    other = broadcast_if_small(unit.select(F.col("id").alias("movieID"), F.col("features").alias("other")))
+    cosine = F.aggregate(F.zip_with("features", "other", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    order = Window.partitionBy("id").orderBy(F.col("similarity").desc(), "movieID")
+    return (
+        near.join(unit, "id")
+        .join(other, "movieID")
+        .withColumn("similarity", cosine)
+        .withColumn("rank", F.row_number().over(order).cast(T.IntegerType()))
+        .where(F.col("rank") <= k)
+        .select(F.col("id").cast(T.IntegerType()).alias("movieID"), "rank", F.col("movieID").alias("similar_movieID"), "similarity")
+    )
+
+
 def with_titles(recommendations: DataFrame, titles: DataFrame) -> DataFrame:
     """Recommendations with the movie's title (``movieID, title``), NULL when unlisted."""
     return recommendations.join(titles, "movieID", "left")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import forms, ratings
+from reelrank.schemas import MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelrank.session import fresh_dir, store_root
-from reelrank.sources import ingest, tables
+from reelrank.sources import csv_lines, ingest, tables
 from reelrank.sources.versions import VersionStore
 
 TRAINING_TABLE = "training"
@@ -20,6 +21,7 @@ QUARANTINE_TABLE = "quarantine"
 REJECTED_PAIRS_TABLE = "rejected_pairs"
 NEW_USERS_TABLE = "new_users"
 CURRENT_RATINGS_TABLE = "current_ratings"
+REFUSED_FILES_TABLE = "refused_files"
 
 
 def new_store(spark: SparkSession, name: str) -> VersionStore:
@@ -49,6 +51,24 @@ def movie_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def _csv_scan(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    lines, store = tables.read_table(spark, data_dir, name), new_store(spark, name.replace("_", "-"))
+    checked = csv_lines.headers(lines, schema)
+    checked = store.read("headers", store.write(checked, "headers"))
+    store.write(checked.where("not accepted").select("file_id", "header"), REFUSED_FILES_TABLE)
+    return csv_lines.parse_lines(lines, checked, schema)
+
+
+def movies_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's CSV exports as typed rows; files with another header are refused and listed in the store."""
+    return _csv_scan(spark, data_dir, tables.MOVIE_CSV_LINES, MOVIES_SCHEMA)
+
+
+def ratings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log's CSV exports as typed rows; files with another header are refused and listed in the store."""
+    return _csv_scan(spark, data_dir, tables.RATING_CSV_LINES, RATINGS_SCHEMA)
+
+
 def dataset_load_or_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open both tables in the lasting store of ``data_dir``, ingesting a missing one, and report their row counts."""
     return open_dataset(spark, data_dir, VersionStore(spark, store_root(spark, data_dir))).report()

@@ -21,6 +21,8 @@ SAVED_USER_FACTORS = "saved_user_factors"
 SAVED_ITEM_FACTORS = "saved_item_factors"
 RATING_FORMS = "rating_forms"
 API_REQUESTS = "api_requests"
+MOVIE_CSV_LINES = "movie_csv_lines"
+RATING_CSV_LINES = "rating_csv_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
