@@ -1,8 +1,8 @@
 """Encoding and decoding of texts with a byte-pair vocabulary in the `tokenizers` JSON format.
 
 Covers vocabularies whose texts are composed, put in lower case and split into words by a pattern,
-and whose words end in a suffix. White space always ends a word, so a text is encoded chunk by chunk, and each
-task remembers the chunks it has seen.
+and whose words end in a suffix. White space always ends a word, so a text is encoded chunk by chunk. Texts are
+split a block at a time, and each task remembers the words and chunks it has seen.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,12 @@ from reelrank.llm.merging import Remembered, merged
 from reelrank.llm.tables import documents, texts
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_CHUNKS = 500_000
+#: Words, and chunks, that a task remembers.
+REMEMBERED = 500_000
+#: Characters after which a block of texts is encoded.
+BLOCK_CHARACTERS = 4_000_000
+#: str.split() takes these separators for white space; the vocabulary's pattern takes them for signs.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def byte_letters() -> dict[int, str]:
@@ -50,37 +57,68 @@ class WordEncoder:
         steps = {step["type"]: step for step in settings["pre_tokenizer"]["pretokenizers"]}
         self.words = regex.compile(steps["Split"]["pattern"]["Regex"])
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.chunks = Remembered(self._chunk, REMEMBERED_CHUNKS)
-
-    def _chunk(self, chunk: str) -> tuple[str, str, int]:
-        """Of text without white space: the ids as text, the decoded tokens and the number of ids."""
-        ids = []
-        for word in self.words.findall(chunk):
-            parts = [self.letters[byte] for byte in word.encode()]
-            parts[-1] += self.suffix
-            ids += [self.ids[part] for part in merged(parts, self.ranks.get)]
-        return " ".join(map(str, ids)), self.decode(ids), len(ids)
-
-    def _chunks(self, text: str) -> list[tuple[str, str, int]]:
+        self.known = Remembered(self._word, REMEMBERED)
+        self.chunks = Remembered(self._chunk, REMEMBERED)
+
+    def _word(self, word: str) -> tuple[str, str]:
+        """A word's ids as text and its decoded tokens."""
+        parts = [self.letters[byte] for byte in word.encode()]
+        parts[-1] += self.suffix
+        ids = [self.ids[part] for part in merged(parts, self.ranks.get)]
+        return " ".join(map(str, ids)), self.decode(ids)
+
+    def _chunk(self, chunk: str) -> tuple[str, str]:
+        """The same for text without white space, which may hold several words."""
+        words = self.words.findall(chunk)
+        if len(words) == 1:
+            return self.known[words[0]]
+        found = [self.known[word] for word in words]
+        return " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
+
+    def _folded(self, text: str) -> str:
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
         # Letters change case one by one here, so a last sigma is like any other.
-        text = text.replace("Σ", "σ").lower()
-        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):
-            # str.split() takes these separators for white space; the vocabulary's pattern takes them for signs.
-            pieces = regex.split(r"\p{White_Space}+", text)
-            return [self.chunks[piece] for piece in pieces if piece]
-        return [self.chunks[piece] for piece in text.split()]
-
-    def encode(self, text: str) -> tuple[str, str, int]:
-        """The text's ids in decimal, joined by spaces; the text they decode to; and how many there are."""
-        if "<|" in text and self.special:
-            found = []
-            for k, piece in enumerate(self.marks.split(text)):
-                found += [(str(self.special[piece]), piece, 1)] if k % 2 else self._chunks(piece)
-        else:
-            found = self._chunks(text)
-        return " ".join([x[0] for x in found]), " ".join([x[1] for x in found]), sum([x[2] for x in found])
+        return text.replace("Σ", "σ").lower()
+
+    def _chunks(self, text: str) -> list[tuple[str, str]]:
+        return [self.chunks[piece] for piece in regex.split(r"\p{White_Space}+", self._folded(text)) if piece]
+
+    def _is_plain(self, text: str) -> bool:
+        """Whether the text can be split at white space alone."""
+        return not ("<|" in text and self.marks.search(text)) and not SEPARATORS.search(text)
+
+    def encode(self, text: str) -> tuple[str, str]:
+        """The text's ids in decimal, joined by spaces, and the text they decode to."""
+        found = []
+        for k, piece in enumerate(self.marks.split(text)):
+            found += [(str(self.special[piece]), piece)] if k % 2 else self._chunks(piece)
+        return " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """What `encode` gives for each text, in order."""
+        block, size = [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK_CHARACTERS:
+                yield from self._block(block)
+                block, size = [], 0
+        yield from self._block(block)
+
+    def _block(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        plain = [self._is_plain(text) for text in texts]
+        # Stripped, as white space at an end would leave an empty chunk there.
+        folded = [self._folded(text).strip() if is_plain else "" for text, is_plain in zip(texts, plain, strict=True)]
+        split = pc.utf8_split_whitespace(pa.array(folded, pa.large_string()))
+        chunks = split.values.dictionary_encode()
+        known = [self.chunks[chunk] if chunk else ("", "") for chunk in chunks.dictionary.to_pylist()]
+        ids, decoded = (
+            pc.binary_join(pa.ListArray.from_arrays(split.offsets, pa.array([x[k] for x in known], pa.large_string()).take(chunks.indices)), pa.scalar(" ", pa.large_string()))
+            for k in (0, 1)
+        )
+        for text, is_plain, *found in zip(texts, plain, ids, decoded, strict=True):
+            yield (found[0].as_py(), found[1].as_py()) if is_plain else self.encode(text)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join([self.names[i] for i in ids])
@@ -91,6 +129,12 @@ def encoder(file: bytes) -> WordEncoder:
     """The WordEncoder of a tokenizer file, built once in each process."""
     return WordEncoder(file)
 
+
+def count(ids: str) -> int:
+    """How many ids there are in a text of ids joined by spaces."""
+    return ids.count(" ") + 1 if ids else 0
+
+
 ENCODED = T.StructType([T.StructField("ids", T.StringType()), T.StructField("decoded", T.StringType()), T.StructField("n_tokens", T.LongType())])
 DIGESTS = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
 
@@ -110,9 +154,8 @@ def encoded(docs: DataFrame, file: bytes) -> DataFrame:
 
     @F.arrow_udf(ENCODED)
     def encode(column: pa.Array) -> pa.Array:
-        own = encoder(file)
-        rows = [own.encode(text) for text in column.to_pylist()]
-        return pa.array([dict(zip(ENCODED.names, row, strict=True)) for row in rows], pa.struct([("ids", pa.string()), ("decoded", pa.string()), ("n_tokens", pa.int64())]))
+        found = encoder(file).encode_all(text.as_py() for text in column)
+        return pa.array([{"ids": ids, "decoded": decoded, "n_tokens": count(ids)} for ids, decoded in found], pa.struct([("ids", pa.string()), ("decoded", pa.string()), ("n_tokens", pa.int64())]))
 
     return texts(docs).select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
 
@@ -122,10 +165,10 @@ def encoding_digests(docs: DataFrame, file: bytes) -> DataFrame:
 
     @F.arrow_udf(DIGESTS)
     def digest(column: pa.Array) -> pa.Array:
-        own, rows = encoder(file), []
-        for text in column:
-            ids, decoded, n = own.encode(text.as_py())
-            rows.append({"n_tokens": n, "ids_sha256": sha256(ids.encode()).hexdigest(), "decoded_sha256": sha256(decoded.encode()).hexdigest()})
+        rows = [
+            {"n_tokens": count(ids), "ids_sha256": sha256(ids.encode()).hexdigest(), "decoded_sha256": sha256(decoded.encode()).hexdigest()}
+            for ids, decoded in encoder(file).encode_all(text.as_py() for text in column)
+        ]
         return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
 
     return texts(docs).select("doc_id", digest("text").alias("digests")).select("doc_id", "digests.*")

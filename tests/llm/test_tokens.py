@@ -47,12 +47,13 @@ def test_token_counts_of_odd_documents(odd_docs, known):
     assert found.count() == len(known)
 
 
-def test_encoding_and_decoding_are_those_of_the_library(odd_docs, known):
+def test_encoding_and_decoding_are_those_of_the_library(odd_docs, known, monkeypatch):
+    monkeypatch.setattr(encoding, "BLOCK_CHARACTERS", 5000)
     library = Tokenizer.from_file(folder(encoding.VOCABULARY))
     own = encoding.WordEncoder(encoding.vocabulary(encoding.VOCABULARY))
-    for text in hard_texts():
+    for text, found in zip(hard_texts(), own.encode_all(hard_texts()), strict=True):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False), len(ids)), text
+        assert found == own.encode(text) == (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)), text
     whole = {row.doc_id: row for row in encoding.encoded(odd_docs, encoding.vocabulary(encoding.VOCABULARY)).collect()}
     digests = encoding.encoding_digests(odd_docs, encoding.vocabulary(encoding.VOCABULARY)).collect()
     assert len(digests) == len(known)
