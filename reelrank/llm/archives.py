@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -56,13 +57,13 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def write_archive(file: BinaryIO, records: Iterator[bytes]) -> int:
-    """Write records until they come to ARCHIVE_BYTES or end; returns how many."""
+def write_archive(file: BinaryIO, records: Iterator[bytes], most_bytes: int = ARCHIVE_BYTES) -> int:
+    """Write records until they come to `most_bytes` or end; returns how many."""
     samples, size = [], 0
     for one in records:
         samples.append(one)
         size += len(one)
-        if len(samples) >= SAMPLES or size >= SAMPLE_BYTES:
+        if len(samples) >= SAMPLES or size >= min(SAMPLE_BYTES, most_bytes):
             break
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples)
@@ -75,11 +76,11 @@ def write_archive(file: BinaryIO, records: Iterator[bytes]) -> int:
     for one in samples:
         file.write(compressor.compress(one))
         count += 1
-    if size < ARCHIVE_BYTES:
+    if size < most_bytes:
         for one in records:
             file.write(compressor.compress(one))
             count, size = count + 1, size + len(one)
-            if size >= ARCHIVE_BYTES:
+            if size >= most_bytes:
                 break
     return count
 
@@ -134,10 +135,11 @@ def parsed(data: bytes) -> dict:
     return {"page_id": page_id, "url": headers["warc-target-uri"], "payload_bytes": length, "payload_digest": digest, "record_type": kind, "refers_to": refers_to, "payload": payload if kind == "response" else None}
 
 
-def write_archives(web: DataFrame, folder: str) -> DataFrame:
+def write_archives(web: DataFrame, folder: str, most_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Archive `page_id`, `url` and `html` of every page below `folder`; returns `path` and `records` of each archive.
 
-    A null `html` is an empty payload, and a page without an id is left out. Tasks that run twice write two
+    A task begins another archive once the records of one come to `most_bytes`. A null `html` is an empty payload,
+    and a page without an id is left out. Tasks that run twice write two
     archives, of which the result names one.
     """
     web = web.where("page_id is not null").select(F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -158,17 +160,13 @@ def write_archives(web: DataFrame, folder: str) -> DataFrame:
         for first in rows:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             with system.open_output_stream(f"{base}/{name}") as file:
-                count = write_archive(file, _after(first, rows))
+                # Unlike a generator, a chain that is dropped leaves `rows` open for the next archive.
+                count = write_archive(file, chain([first], rows), most_bytes)
             yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "records": count}])
 
     return stored(web.join(revisits, "page_id", "left").mapInArrow(write, "path string, records bigint"), "archives")
 
 
-def _after(first: bytes, others: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from others
-
-
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives named by `path`: `page_id`, `url`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` and, if wanted, `payload`.
 

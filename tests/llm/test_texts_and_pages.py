@@ -82,6 +82,13 @@ def test_archives_give_back_every_page(spark, web):
     assert archives.read_archives(archives.write_archives(web.limit(0), fresh_dir(spark, "test-warc"))).count() == 0
 
 
+def test_pages_that_fill_several_archives_are_all_written(spark):
+    pages = spark.range(1000).selectExpr("id as page_id", "'http://x' as url", "repeat(concat('page ', id), 20) as html").coalesce(1)
+    written = archives.write_archives(pages, fresh_dir(spark, "test-warc"), most_bytes=50_000)
+    assert written.count() > 5 and written.agg(F.sum("records")).first()[0] == 1000
+    assert {row.page_id for row in archives.read_archives(written).collect()} == {*range(1000)}
+
+
 def test_damaged_archives_are_refused():
     records = [archives.record(k, "http://x", f"page {k}".encode() * 50, None, "2024-01-01T00:00:00Z") for k in range(300)]
     file = io.BytesIO()
