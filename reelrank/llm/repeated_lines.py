@@ -6,10 +6,11 @@ prefixes is the place where they first occur, so sorted by rank and place, suffi
 interval that begins with the original, and all others in it are copies. A suffix that is alone in its interval
 can't begin a repeat and leaves the doubling.
 
-A passage counts if it has MIN_WORDS words or more. From each line, the shortest such run is looked up: its first and
-its last lines, of the greatest power of two that fits, have ranks of their own, and both ranks and the length
-together stand for the whole run. Any longer repeat consists of such runs, so their union is that of the maximal repeated
-runs. No run is longer than MIN_WORDS lines, so six passes are enough. Short lines that many texts share stay, unless
+A passage counts if it has MIN_WORDS words or more. The shortest such runs that begin and that end at each line are
+looked up: a run's first and its last lines, of the greatest power of two that fits, have ranks of their own, and both
+ranks and the length together stand for the whole run. In a longer repeat, a line with too few words after it to begin
+such a run has enough before it to end one, so the union of these runs is that of the maximal repeated runs. No run is longer
+than MIN_WORDS lines, so six passes are enough. Short lines that many texts share stay, unless
 they are part of a copied passage.
 """
 
@@ -30,44 +31,61 @@ from reelrank.llm.tables import documents, stored, texts
 MIN_WORDS = 50
 
 
+def _shortest_runs(sums: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines, in order, and lengths of the shortest runs of `min_words` words that begin or end at a line; `sums` are the words before each line."""
+    places = np.arange(len(sums))
+    ends = np.searchsorted(sums, sums[:-1] + min_words)
+    begun = ends < len(sums)
+    starts = np.searchsorted(sums, sums - min_words, side="right") - 1
+    # A run that is the shortest from both sides counts once.
+    ended = (starts >= 0) & (np.append(ends, 0)[starts] != places)
+    first = np.concatenate([places[:-1][begun], starts[ended]])
+    last = np.concatenate([ends[begun], places[ended]])
+    order = np.argsort(first, kind="stable")
+    return first[order], (last - first)[order]
+
+
 def _lines(min_words: int) -> Callable:
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                owners, places, keys, spans = [], [], [], []
+                owners, places, keys, spans, sizes = [], [], [], [], []
                 for doc_id, text in zip(*(batch.column(k).slice(at, 1000).to_pylist() for k in ("doc_id", "text")), strict=True):
                     found = [(line.strip(), len(line.split())) for line in text.split("\n")]
                     found = [pair for pair in found if pair[1]]
                     sums = np.cumsum([0, *(n for _, n in found)])
-                    ends = np.searchsorted(sums, sums[:-1] + min_words)
+                    first, lengths = _shortest_runs(sums, min_words)
                     owners += [doc_id] * len(found)
                     places += range(len(found))
                     keys += [xxh3_128_digest(line.encode()) for line, _ in found]
-                    spans += np.where(ends < len(sums), ends - np.arange(len(found)), 0).tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(spans, pa.int32())], ["doc_id", "line", "key", "span"])
+                    spans += lengths.tolist()
+                    sizes += np.bincount(first, minlength=len(found)).tolist()
+                runs = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(spans, pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), runs], ["doc_id", "line", "key", "spans"])
 
     return of
 
 
-def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
-    """Suffixes whose `keys` occur more than once, with `rank`, the first place where they do."""
+def _ranked(suffixes: DataFrame, *keys: str, spans: str = "spans") -> DataFrame:
+    """Suffixes whose `keys` occur more than once, with `rank`, the first place where they do, and their `spans`."""
     place = F.struct("doc_id", "line")
     intervals = suffixes.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return suffixes.join(intervals, [*keys]).select("doc_id", "line", "span", F.col("first").alias("rank"))
+    return suffixes.join(intervals, [*keys]).select("doc_id", "line", spans, F.col("first").alias("rank"))
 
 
 def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`doc_id`, `line` and `span` of runs of lines that occur at an earlier place; lines count from 0, without blank ones."""
     place = F.struct("doc_id", "line")
-    lines = texts(docs).mapInArrow(_lines(min_words), "doc_id bigint, line int, key binary, span int")
+    lines = texts(docs).mapInArrow(_lines(min_words), "doc_id bigint, line int, key binary, spans array<int>")
     level, width, copies = stored(_ranked(lines, "key"), "line-ranks"), 1, []
     while True:
-        copies.append(level.where((F.col("span") == width) & (F.col("rank") < place)))
+        copies.append(level.where(F.array_contains("spans", width) & (F.col("rank") < place)).withColumn("span", F.lit(width)))
         if width > 1:
             ends = level.select("doc_id", F.col("line").alias("end"), F.col("rank").alias("end_rank"))
-            longer = level.where((F.col("span") > width) & (F.col("span") < 2 * width)).withColumn("end", F.col("line") + F.col("span") - width)
-            copies.append(_ranked(longer.join(ends, ["doc_id", "end"]), "rank", "end_rank", "span").where(F.col("rank") < place))
-        if level.where(F.col("span") >= 2 * width).isEmpty():
+            runs = level.select("doc_id", "line", "rank", F.explode("spans").alias("span"))
+            longer = runs.where((F.col("span") > width) & (F.col("span") < 2 * width)).withColumn("end", F.col("line") + F.col("span") - width)
+            copies.append(_ranked(longer.join(ends, ["doc_id", "end"]), "rank", "end_rank", "span", spans="span").where(F.col("rank") < place))
+        if level.where(F.array_max("spans") >= 2 * width).isEmpty():
             break
         after = level.select("doc_id", (F.col("line") - width).alias("line"), F.col("rank").alias("next_rank"))
         level = stored(_ranked(level.join(after, ["doc_id", "line"]), "rank", "next_rank"), "line-ranks")

@@ -85,7 +85,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def copied_lines(texts: dict[int, str], min_words: int) -> dict[int, set[int]]:
-    """Numbers of the lines in runs of at least `min_words` words that occur earlier, blank lines left out."""
+    """Numbers of the lines in any runs of at least `min_words` words that occur earlier, blank lines left out."""
     gone, seen = defaultdict(set), set()
     for i in sorted(texts):
         lines = [line.strip() for line in texts[i].split("\n") if line.strip()]
@@ -96,7 +96,6 @@ def copied_lines(texts: dict[int, str], min_words: int) -> dict[int, set[int]]:
                     if run in seen:
                         gone[i].update(range(start, end))
                     seen.add(run)
-                    break
     return gone
 
 
@@ -111,6 +110,20 @@ def test_copied_passages_equal_a_search_of_all_runs(odd_docs, known, min_words):
         assert row.removed_lines == len(gone[row.doc_id])
 
 
+def test_copied_passages_go_to_their_last_line(spark):
+    # Made-up lines of so many words, between others that differ.
+    passages = [[60, 30, 10], [25, 25, 3], [3, 25, 25, 1, 1, 1], [20, 5, 20, 5, 20, 5, 20]]
+    texts = {}
+    for k, sizes in enumerate(passages):
+        lines = [" ".join(f"w{k}.{place}.{n}" for n in range(size)) for place, size in enumerate(sizes)]
+        texts |= {2 * k: "\n".join(lines), 2 * k + 1: "\n".join([f"before {k}", *lines, f"after {k}"])}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    found = {row.doc_id: (row.text, row.removed_lines) for row in repeated_lines.without_repeated_passages(docs).collect()}
+    for k, sizes in enumerate(passages):
+        assert found[2 * k] == (texts[2 * k], 0)
+        assert found[2 * k + 1] == (f"before {k}\nafter {k}", len(sizes))
+
+
 def test_no_documents_give_no_rows(odd_docs):
     none = odd_docs.limit(0)
     for job in (exact_duplicates.exact_duplicates, near_duplicates.near_duplicates, repeated_lines.without_repeated_passages):
