@@ -82,29 +82,36 @@ class LanguageCodes:
         return belief / belief.sum(axis=1, keepdims=True)
 
 
-def fit(labelled: DataFrame) -> LanguageCodes:
-    """Fit the codes on `text` and `lang` of `labelled`, on LANGUAGE_ROWS rows of a language at most.
+def sampled(labelled: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages of `labelled`, in order, and `text` and `lang` of LANGUAGE_ROWS different texts of a language at most.
 
-    The rows are those of the smallest text hashes. Rows without a text or language don't count.
+    The texts are those of the smallest hashes. Rows without a text or language don't count.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    rows_of = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    names = sorted(rows_of)
+    # Copies share a hash, so the share of hashes to keep follows from the number of different texts.
+    texts_of = {row.lang: row.texts for row in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
+    names = sorted(texts_of)
     each = max(1, min(LANGUAGE_ROWS, SAMPLE_ROWS // max(1, len(names))))
-    # Hashes below this bound keep about twice the rows wanted, so that few texts are sorted.
+    # Hashes below this bound keep about twice the texts wanted, so that few are sorted.
     bound = F.lit(0.0)
     for name in names:
-        bound = F.when(F.col("lang") == name, 2 * each / rows_of[name] + 1e-3).otherwise(bound)
+        bound = F.when(F.col("lang") == name, 2 * each / max(1, texts_of[name]) + 1e-3).otherwise(bound)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
     hashed = labelled.withColumn("hash", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-    sample = hashed.where(F.col("hash") < bound * (1 << 30)).withColumn("place", place).where(F.col("place") <= each)
+    few = hashed.where(F.col("hash") < bound * (1 << 30)).distinct()
+    return names, few.withColumn("place", place).where(F.col("place") <= each).select("text", "lang")
+
+
+def fit(labelled: DataFrame) -> LanguageCodes:
+    """Fit the codes on a sample of `text` and `lang` of `labelled`."""
+    names, sample = sampled(labelled)
 
     def shares(batches):
         for batch in batches:
             rows = ngram_shares(batch.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([row.tobytes() for row in rows], pa.binary())], ["lang", "shares"])
 
-    rows = sorted(sample.select("text", "lang").mapInArrow(shares, "lang string, shares binary").collect())
+    rows = sorted(sample.mapInArrow(shares, "lang string, shares binary").collect())
     if not rows:
         return LanguageCodes([], np.empty((0, 0)), np.empty((FEATURES, 0)), np.empty(0), np.empty(0))
     features = np.frombuffer(b"".join(row.shares for row in rows), np.float16).astype(np.float32).reshape(-1, FEATURES)

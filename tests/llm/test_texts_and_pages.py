@@ -37,6 +37,14 @@ def test_languages_are_told_apart_without_their_labels(spoken):
     assert (found[found.truth == ""].lang_pred == languages.UNKNOWN).all() and found.score.between(0, 1).all()
 
 
+def test_a_much_copied_text_takes_one_place_in_the_sample(spark):
+    # Made-up labels: `aa` has one text 300000 times and 500 others.
+    labelled = spark.range(300_500).selectExpr("if(id < 500, concat('text ', id), 'copied') as text", "'aa' as lang")
+    names, sample = languages.sampled(labelled)
+    texts = [row.text for row in sample.collect()]
+    assert names == ["aa"] and len(texts) == len({*texts}) == languages.LANGUAGE_ROWS
+
+
 def test_texts_without_letters_leave_the_corpus(spoken):
     kept = languages.in_known_languages(spoken)
     assert kept.columns == spoken.columns and kept.where("doc_id >= 900").count() == 0 and kept.count() >= 595
