@@ -133,14 +133,18 @@ def designed_page(prose: list[str], random: np.random.Generator) -> str:
     return f"<html><body>{''.join(some('menu top notice advert form', 4))}{inside}{''.join(some('side comments foot notice menu', 4))}</body></html>"
 
 
+def sampled(web: DataFrame) -> list[str]:
+    """The SAMPLE_PAGES different pages with the smallest hashes."""
+    filled = web.select("html").where("length(html) > 0").withColumn("hash", F.pmod(F.xxhash64("html"), F.lit(1 << 30)))
+    # Hashes below this bound keep a few times the pages wanted, so that tasks don't each send as many. Equal pages share a hash.
+    bound = (1 << 30) * (4 * SAMPLE_PAGES / max(1, filled.agg(F.approx_count_distinct("html")).first()[0]))
+    return [row.html for row in filled.where(F.col("hash") < bound).distinct().orderBy("hash", "html").limit(SAMPLE_PAGES).collect()]
+
+
 def fit(web: DataFrame) -> Trees | None:
-    """Fit the trees on the SAMPLE_PAGES pages with the smallest hashes; None if those have no text."""
+    """Fit the trees on a sample of the pages; None if those have no text."""
     spark = web.sparkSession
-    filled = web.select("html").where("length(html) > 0").withColumn("hash", F.pmod(F.xxhash64("html"), F.lit(1 << 30)))
-    # Hashes below this bound keep a few times the pages wanted, so that tasks don't each send as many.
-    bound = (1 << 30) * (4 * SAMPLE_PAGES / max(1, filled.count()))
-    rows = filled.where(F.col("hash") < bound).orderBy("hash", "html").limit(SAMPLE_PAGES).collect()
-    found = [parse(row.html) for row in rows]
+    found = [parse(html) for html in sampled(web)]
     prose = sorted({text for _, blocks in found for _, text in blocks if len(text) > 60}) or sorted({text for _, blocks in found for _, text in blocks})
     if not prose:
         return None

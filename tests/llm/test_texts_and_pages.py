@@ -134,6 +134,12 @@ def test_main_text_of_a_page_in_another_design(spark):
     assert main_text.main_texts(web.limit(0)).count() == 0
 
 
+def test_pages_in_large_groups_of_equals_give_a_full_sample(spark):
+    copies = spark.range(100_000).selectExpr("concat('<p>made-up page ', id % 100, '</p>') as html")
+    found = main_text.sampled(copies)
+    assert len(found) == len({*found}) == main_text.SAMPLE_PAGES
+
+
 def test_a_chosen_node_has_a_chosen_parent():
     nodes, _ = page_nodes.parse("<body><div><p>a</p></div><nav><p>b</p></nav></body>")
     scores = np.array([1.0, 1.0, -1.0, 3.0, -9.0, 5.0])
