@@ -7,7 +7,9 @@ the best first. When none fits any more, the best one is cut, so only the last s
 padding.
 
 The index is sharded: each task indexes and packs up to SHARD_TOKENS tokens at a time, so its memory
-doesn't depend on the corpus. Document frequencies and the mean length come from all documents.
+doesn't depend on the corpus. Document frequencies come from all documents. Before that, the documents are sorted
+by a few of their telling terms, so that related ones tend to share a shard wherever they were stored. Neighbours in
+other shards are not found.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ VOCABULARY = "byte_bpe_50k.json"
 WINDOW = 1024
 END = 0
 SHARD_TOKENS = 1_000_000
+#: Terms of a piece that decide its place among the shards.
+TOPIC_TERMS = 3
 #: Terms of a piece that are looked up, those of the greatest weight.
 QUERY_TERMS = 24
 REMEMBERED_CHUNKS = 500_000
@@ -94,7 +98,7 @@ def token_ids(docs: DataFrame, file: bytes) -> DataFrame:
 
 
 def term_weights(tokens: DataFrame, size: int) -> np.ndarray:
-    """BM25's inverse document frequency of every token id, counted over all documents."""
+    """BM25's inverse document frequency of every token id, counted over all documents; 0 if fewer than two have it, as it relates none."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_encoder.cache_clear()  # the ids are stored, so this worker can free what it remembers
@@ -112,7 +116,27 @@ def term_weights(tokens: DataFrame, size: int) -> np.ndarray:
     seen = np.zeros(size + 1)
     for row in tokens.select("ids").mapInArrow(count, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs")).collect():
         seen[row.term] = row.docs
-    return np.log(1 + (seen[size] - seen[:size] + 0.5) / (seen[:size] + 0.5)).astype(np.float32)
+    return np.where(seen[:size] > 1, np.log(1 + (seen[size] - seen[:size] + 0.5) / (seen[:size] + 0.5)), 0).astype(np.float32)
+
+
+def term_places(idf: np.ndarray) -> np.ndarray:
+    """The place of each term in a seeded random order in which telling terms tend to come first.
+
+    The first terms of two pieces in this order are the more likely the same, the more telling terms they share.
+    """
+    draws = np.random.default_rng(3).exponential(size=len(idf))
+    places = np.empty(len(idf), np.uint32)
+    places[np.argsort(draws / np.maximum(idf, 1e-6) ** 3, kind="stable")] = np.arange(len(idf))
+    return places
+
+
+def topic(ids: np.ndarray, places: np.ndarray) -> bytes:
+    """A sort key: the first TOPIC_TERMS places among the terms of what a document leaves for the index."""
+    found, key = places[ids[len(ids) // WINDOW * WINDOW :]], []
+    while len(key) < TOPIC_TERMS and len(found):
+        key.append(found.min())
+        found = found[found > key[-1]]
+    return np.array(key, ">u4").tobytes()
 
 
 class PieceIndex:
@@ -201,10 +225,21 @@ def packed(docs: DataFrame, file: bytes) -> DataFrame:
     A row is a piece: `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens`,
     `sequence_id`, `offset` (its place there) and `ids`, little-endian 32-bit integers. Each token of each
     document is in one piece, the end token included. A document with an empty or null text is its end token.
-    Rows without an id are left out; repeated rows are packed as often as they occur.
+    Rows without an id are left out; repeated rows are packed as often as they occur. Another evaluation of the result may
+    pack differently, so store it to use it twice.
     """
     tokens = stored(token_ids(docs, file), "token-ids", "zstd")
     idf = term_weights(tokens, byte_encoder(file).size)
+    places = term_places(idf)
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [topic(np.frombuffer(ids.as_buffer(), "<u4"), places) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], ["doc_id", "ids", "topic"])
+
+    # The id splits a topic that very many documents have.
+    order = ["topic", "doc_id"]
+    related = tokens.mapInArrow(keyed, "doc_id bigint, ids binary, topic binary").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         names, held, n = [], [], 0
@@ -231,7 +266,7 @@ def packed(docs: DataFrame, file: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(ids, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             base += int(pieces[-1, 3]) + 1
 
-    return tokens.mapInArrow(pack, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
+    return related.select("doc_id", "ids").mapInArrow(pack, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,18 @@ def test_packed_pieces_give_back_every_document(odd_docs, known, monkeypatch, sh
         assert sum(sum(n for _, n in places) < packing.WINDOW for places in sequences.values()) <= 1
 
 
+def test_related_documents_meet_wherever_they_are_stored(spark, monkeypatch):
+    # Made-up documents in pairs of equal texts, the second of each far behind the first, and shards of a few documents.
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(120)) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts + texts)], "doc_id bigint, text string").coalesce(1)
+    sequences = defaultdict(set)
+    for row in packing.packed(docs, encoding.vocabulary(packing.VOCABULARY)).collect():
+        sequences[row.doc_id].add(row.sequence_id)
+    assert sum(bool(sequences[k] & sequences[k + 60]) for k in range(60)) > 50
+
+
 def test_related_pieces_share_a_sequence():
     # Two made-up topics take turns; each piece fills a third of a window.
     draw = np.random.default_rng(1)
