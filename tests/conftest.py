@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test data folders and a DuckDB oracle.
+"""Shared fixtures: one local Spark session and the test data folders.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 data sets comes from the
 TEST_DATA_DIR environment variable.
@@ -6,23 +6,12 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = [
-    "movie_catalog",
-    "movie_ratings",
-    "saved_user_factors",
-    "saved_item_factors",
-    "rating_forms",
-    "api_requests",
-]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -57,26 +46,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def oracle(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def as_multiset(rows) -> list:
-    """Rows as a sorted list of normalised tuples, for order-free comparison."""
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)

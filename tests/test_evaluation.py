@@ -4,7 +4,7 @@ import csv
 from collections import Counter, defaultdict
 
 import numpy as np
-from conftest import as_multiset
+from comparing import as_multiset
 
 from reelrank.operators import ratings, topk
 from reelrank.plans import evaluation, modeling, storage

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from reelrank.operators import forms
 
 FORM_SCHEMA = "form_id bigint, userID bigint, fields array<string>, submitted_at timestamp, received_at timestamp"

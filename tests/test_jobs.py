@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from reelrank.operators import forms, model, ratings, topk
 from reelrank.plans import modeling, reports, storage
 from reelrank.sources import tables

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_multiset
+from comparing import as_multiset
 from reelrank.operators import forms, ratings, requests
 from reelrank.plans import modeling, reports, storage, submissions
 from reelrank.sources import tables

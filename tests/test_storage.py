@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_multiset
+from comparing import as_multiset
 from reelrank.plans import storage
 from reelrank.sources import ingest, tables
 from reelrank.sources.tables import SchemaMismatch, conform

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import as_multiset
+from comparing import as_multiset
 from reelrank.operators import forms, requests
 from reelrank.plans import reports
 from reelrank.sources import tables
