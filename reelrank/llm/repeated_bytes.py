@@ -23,20 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reelrank.llm.shingles import blocks, mix, text_bytes
+from reelrank.llm.shingles import blocks, mix
 from reelrank.llm.suffixes import Hashed, repeated
 from reelrank.llm.tables import documents, stored, texts, whole_groups
 
 WIDTH = 400
 #: Bytes of the stretches that give the keys, as parts of WIDTH: for the first cut, and for pieces of crowded keys.
-GRAMS = (0.5, 0.9, 1.0)
+GRAMS = (0.5, 0.95, 1.0)
 #: Text sorted at a time. It bounds a task's memory; a key with more is cut again.
 BLOCK_BYTES = 1 << 19
 #: Strings of one piece at most. Only texts that repeat a few bytes over and over have longer ones.
 MOST_STRINGS = 2048
 
-_PLACE = ["doc_id", "version"]  # rows with one id and different texts are different documents
-_PIECES = "key bigint, digest binary, doc_id bigint, version bigint, start int, strings int, stretches int"
+#: Pieces belong to a text, named by its id and a hash, or to a larger piece, named by its key and digest.
+_OWNER = ["owner", "part"]
+_PIECES = "key bigint, digest binary, copies bigint, owner bigint, part binary, start int, strings int, stretches int"
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -51,66 +52,73 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return (places[:n] + (least - places[:n] & _PLACE_BITS)).astype(np.int64)
 
 
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The column's bytes and the offsets of its rows."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return (np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None and data.size else np.empty(0, np.uint8)), offsets - offsets[0]
+
+
 def _cut(width: int, gram: int) -> Callable:
-    """Pieces of texts, or of their `spans` if they have any."""
+    """Pieces of contents."""
     most = 1 if gram == width else MOST_STRINGS
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            ids, versions = (batch.column(k).to_numpy() for k in _PLACE)
-            spans = batch.column("spans").to_pylist() if "spans" in batch.schema.names else None
+        for batch in (batch for batch in batches if batch.num_rows):
+            data, offsets = _bytes(batch.column("content"))
             for first, last in blocks(offsets):
-                own = data[offsets[first] : offsets[last]]
-                edges = offsets[first : last + 1] - offsets[first]
-                wanted = np.zeros(len(own) + 1, np.int64)  # +1 and -1 where strings to file begin and end
-                for k in range(last - first):
-                    for start, strings in [(0, edges[k + 1] - edges[k])] if spans is None else [(s["start"], s["strings"]) for s in spans[first + k]]:
-                        end = min(edges[k] + start + strings, edges[k + 1] - width + 1)
-                        if end > edges[k] + start:
-                            wanted[edges[k] + start] += 1
-                            wanted[end] -= 1
-                places = np.flatnonzero(np.cumsum(wanted[:-1]))
+                own, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+                owners = np.repeat(np.arange(last - first), np.diff(edges))
+                places = np.flatnonzero(np.arange(len(own)) + width <= edges[owners + 1])
                 if not len(places):
                     continue
+                owners = owners[places]
                 hashes = mix(Hashed(own).grams(gram))
                 chosen = _smallest(hashes, width - gram + 1)[places]
                 keys = hashes[chosen]
-                owners = np.searchsorted(edges, places, "right") - 1
-                cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (places[1:] != places[:-1] + 1) | (owners[1:] != owners[:-1])) + 1
+                cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])) + 1
                 starts = np.concatenate([[0], cuts])
                 sizes = np.diff(np.append(starts, len(places)))
                 parts = -(-sizes // most)
                 within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 starts, sizes = np.repeat(starts, parts) + within * most, np.minimum(np.repeat(sizes, parts) - within * most, most)
                 # A stretch that a text repeats within a piece makes the piece repeat itself.
-                stretches = np.add.reduceat(np.concatenate([[1], chosen[1:] != chosen[:-1]]), starts)
-                at, raw = places[starts], own.tobytes()
+                stretches = np.maximum(np.add.reduceat(np.concatenate([[1], chosen[1:] != chosen[:-1]]), starts), 1)
+                at, raw, who = places[starts], own.tobytes(), owners[starts]
                 digests = [xxh3_128_digest(raw[a : a + n + width - 1]) for a, n in zip(at.tolist(), sizes.tolist())]
-                who = owners[starts]
+                rows = pa.array(first + who)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[starts].view(np.int64)), pa.array(digests, pa.binary()), pa.array(ids[first + who]), pa.array(versions[first + who]), pa.array((at - edges[who]).astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(np.maximum(stretches, 1).astype(np.int32))],
-                    ["key", "digest", "doc_id", "version", "start", "strings", "stretches"],
+                    [
+                        pa.array(keys[starts].view(np.int64)), pa.array(digests, pa.binary()), *(batch.column(name).take(rows) for name in ("copies", *_OWNER)),
+                        pa.array((at - edges[who]).astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(stretches.astype(np.int32)),
+                    ],
+                    ["key", "digest", "copies", *_OWNER, "start", "strings", "stretches"],
                 )
 
     return of
 
 
-def _texts_of_pieces(width: int) -> Callable:
+_CONTENTS = "owner bigint, part binary, copies bigint, crowded boolean, content binary"
+
+
+def _contents(width: int) -> Callable:
+    """The bytes of the pieces listed beside their owner's content."""
+
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                raw, pieces = batch.column("text")[k].as_py().encode(), batch.column("pieces")[k].values
-                starts, strings = (pieces.field(name).to_numpy() for name in ("start", "strings"))
+                raw, pieces = batch.column("content")[k].as_py(), batch.column("pieces")[k].values
                 for at in range(0, len(pieces), 1000):
                     some = pieces.slice(at, 1000)
-                    contents = [raw[a : a + n + width - 1] for a, n in zip(starts[at : at + 1000].tolist(), strings[at : at + 1000].tolist())]
-                    yield pa.RecordBatch.from_arrays([some.field("key"), some.field("digest"), some.field("copies"), pa.array(contents, pa.binary())], ["key", "digest", "copies", "content"])
+                    places = zip(some.field("start").to_pylist(), some.field("strings").to_pylist())
+                    contents = pa.array([raw[a : a + n + width - 1] for a, n in places], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(some.field(name) for name in ("key", "digest", "copies", "crowded")), contents], [*_OWNER, "copies", "crowded", "content"])
 
     return of
 
 
-_FOUND = "key bigint, digest binary, spans array<struct<start: int, strings: int>>"
+_FOUND = "owner bigint, part binary, spans array<struct<start: int, strings: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("strings", pa.int32())]))
 
 
@@ -118,10 +126,7 @@ def _repeated_in_blocks(width: int) -> Callable:
     """The strings of each piece that repeat, as stretches of neighbours."""
 
     def found(rows: pa.RecordBatch) -> pa.RecordBatch:
-        contents = rows.column("content").cast(pa.large_binary())
-        edges = np.frombuffer(contents.buffers()[1], np.int64)[contents.offset : contents.offset + len(contents) + 1]
-        data = np.frombuffer(contents.buffers()[2], np.uint8)[edges[0] : edges[-1]]
-        edges = edges - edges[0]
+        data, edges = _bytes(rows.column("content"))
         begins = np.ones(len(data), np.int64)
         np.add.at(begins, (edges[1:, None] - np.arange(1, width)).ravel(), -1)
         again = repeated(data, begins > 0, width)
@@ -133,11 +138,11 @@ def _repeated_in_blocks(width: int) -> Callable:
         who = owners[places[starts]]
         spans = pa.StructArray.from_arrays([pa.array((places[starts] - edges[who]).astype(np.int32)), pa.array(sizes.astype(np.int32))], fields=list(_SPANS.value_type))
         lists = pa.ListArray.from_arrays(np.searchsorted(who, np.arange(len(rows) + 1)).astype(np.int32), spans)
-        return pa.RecordBatch.from_arrays([rows.column("key"), rows.column("digest"), lists], ["key", "digest", "spans"])
+        return pa.RecordBatch.from_arrays([rows.column("owner"), rows.column("part"), lists], [*_OWNER, "spans"])
 
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for rows in _single_keys(whole_groups(batches, ["key"])):
+        for rows in _single_keys(whole_groups(batches, ["owner"])):
             if held and size + rows.nbytes > BLOCK_BYTES:
                 yield found(pa.concat_batches(held))
                 held, size = [], 0
@@ -151,59 +156,46 @@ def _repeated_in_blocks(width: int) -> Callable:
 
 def _single_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch.column("key").to_numpy()
+        keys = batch.column("owner").to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
         for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
             yield batch.slice(a, b - a)
 
 
-def _joined(docs: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
-    """Texts with what belongs to them. What belongs to them grows with the corpus, so it is never broadcast."""
-    return docs.join(lists.hint("merge"), _PLACE, how)
-
-
-def repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """`doc_id`, `version`, `start` and `strings`: neighbouring places, in bytes, where repeated strings of `width` bytes begin.
+def repeated_strings(contents: DataFrame, width: int = WIDTH, grams: tuple[float, ...] = GRAMS) -> DataFrame:
+    """`owner`, `part` and `spans`, where repeated strings of `width` bytes begin, and how many neighbours do.
 
-    `docs` has `doc_id`, `version` and `text`.
+    `contents` has a row for each different `owner` and `part`, with its `content` and the number of its `copies`.
     """
-    found, rest = [], docs
-    for part in GRAMS:
-        gram = round(part * width)
-        pieces = stored(rest.mapInArrow(_cut(width, gram), _PIECES), "pieces", "zstd")
-        folded = pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "start", "strings")).alias("first"))
-        if gram == width:
-            # Each piece is a single string, so its copies are all there is to know.
-            again = folded.where("copies > 1").select("key", "digest")
-            found.append(pieces.join(again.hint("merge"), ["key", "digest"]).select(*_PLACE, "start", "strings"))
-            break
-        shared = pieces.groupBy("key").agg(F.sum("stretches").alias("times")).where("times > 1").select("key")
-        pieces = stored(pieces.drop("stretches").join(shared.hint("merge"), "key"), "shared-pieces", "zstd")
-        folded = stored(pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE, "start", "strings")).alias("first")), "different-pieces", "zstd")
-        crowded = stored(folded.groupBy("key").agg(F.sum(F.col("first.strings") + width).alias("size")).where(F.col("size") > BLOCK_BYTES).select("key"), "crowded-keys")
-        any_crowded = not crowded.isEmpty()
-        sortable = folded.join(crowded.hint("merge"), "key", "left_anti") if any_crowded else folded
-        wanted = sortable.groupBy(F.col("first.doc_id"), F.col("first.version")).agg(F.collect_list(F.struct("key", "digest", "copies", "first.start", "first.strings")).alias("pieces"))
-        contents = _joined(docs, wanted).select("text", "pieces").mapInArrow(_texts_of_pieces(width), "key bigint, digest binary, copies bigint, content binary")
-        sorted_pieces = contents.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_in_blocks(width), _FOUND)
-        again = stored(sorted_pieces.where(F.size("spans") > 0), "repeated-strings", "zstd")
-        spans = pieces.withColumnRenamed("start", "at").drop("strings").join(again.hint("merge"), ["key", "digest"]).select(*_PLACE, "at", F.explode("spans").alias("span"))
-        found.append(spans.select(*_PLACE, (F.col("at") + F.col("span.start")).alias("start"), F.col("span.strings").alias("strings")))
-        if not any_crowded:
-            break
-        again_cut = pieces.join(crowded.hint("merge"), "key").groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
-        rest = _joined(docs, again_cut)
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    gram = round(grams[0] * width)
+    pieces = stored(contents.mapInArrow(_cut(width, gram), _PIECES), "pieces", "zstd")
+    place = F.struct(*_OWNER, "start", "strings")
+    if gram == width:
+        # Each piece is a single string, so its copies are all there is to know.
+        again = pieces.groupBy("key", "digest").agg(F.sum("copies").alias("times")).where("times > 1").select("key", "digest")
+        return pieces.join(again.hint("merge"), ["key", "digest"]).groupBy(*_OWNER).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    shared = pieces.groupBy("key").agg(F.sum(F.col("copies") * F.col("stretches")).alias("times")).where("times > 1").select("key")
+    pieces = stored(pieces.join(shared.hint("merge"), "key").drop("stretches"), "shared-pieces", "zstd")
+    different = stored(pieces.groupBy("key", "digest").agg(F.sum("copies").alias("copies"), F.min(place).alias("first")), "different-pieces", "zstd")
+    crowded = different.groupBy("key").agg((F.sum(F.col("first.strings") + width) > BLOCK_BYTES).alias("crowded"))
+    wanted = different.join(crowded.hint("merge"), "key").groupBy("first.owner", "first.part").agg(F.collect_list(F.struct("key", "digest", "copies", "crowded", "first.start", "first.strings")).alias("pieces"))
+    # What is listed grows with the corpus, so it is never broadcast.
+    read = contents.select(*_OWNER, "content").join(wanted.hint("merge"), _OWNER).select("content", "pieces")
+    own = stored(read.mapInArrow(_contents(width), _CONTENTS), "contents", "zstd")
+    found = own.where("not crowded").repartition("owner").sortWithinPartitions("owner").mapInArrow(_repeated_in_blocks(width), _FOUND).where(F.size("spans") > 0)
+    rest = own.where("crowded")
+    if not rest.isEmpty():
+        found = found.unionByName(repeated_strings(rest, width, grams[1:]))
+    found = stored(found.withColumnsRenamed({"owner": "key", "part": "digest"}), "repeated-strings", "zstd")
+    moved = F.transform("spans", lambda span: F.struct((span["start"] + F.col("start")).alias("start"), span["strings"].alias("strings")))
+    return pieces.join(found.hint("merge"), ["key", "digest"]).groupBy(*_OWNER).agg(F.flatten(F.collect_list(moved)).alias("spans"))
 
 
 def _without(width: int) -> Callable:
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                raw = (batch.column("text")[k].as_py() or "").encode()
+                raw = batch.column("content")[k].as_py()
                 removed, kept, at = [], [], 0
                 for span in sorted(batch.column("spans")[k].as_py() or [], key=lambda span: span["start"]):
                     start, end = span["start"], span["start"] + span["strings"] + width - 1
@@ -215,7 +207,7 @@ def _without(width: int) -> Callable:
                     kept.append(raw[at:start])
                     at = end
                 kept.append(raw[at:])
-                row = {"doc_id": batch.column("doc_id")[k].as_py(), "n_bytes": len(raw), "removed": [{"start": a, "length": b - a} for a, b in removed], "kept": b"".join(kept)}
+                row = {"doc_id": batch.column("owner")[k].as_py(), "n_bytes": len(raw), "removed": [{"start": a, "length": b - a} for a, b in removed], "kept": b"".join(kept)}
                 yield pa.RecordBatch.from_pylist([row], _KEPT)
 
     return of
@@ -232,9 +224,9 @@ def without_repeated_strings(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     texts as they came. `kept` has the other bytes, which need not be valid UTF-8. Texts of less than `width` bytes stay whole. Rows that
     repeat are copies of each other, and lose all such strings; further columns play no part.
     """
-    own = texts(docs).withColumn("version", F.xxhash64("text"))
-    spans = repeated_strings(own, width).groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
-    return _joined(own, spans, "left").select("doc_id", "text", "spans").mapInArrow(_without(width), "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, length: bigint>>, kept binary")
+    own = texts(docs).select(F.col("doc_id").alias("owner"), F.unhex(F.hex(F.xxhash64("text"))).alias("part"), F.lit(1).cast("bigint").alias("copies"), F.col("text").cast("binary").alias("content"))
+    spans = repeated_strings(own, width)
+    return own.join(spans.hint("merge"), _OWNER, "left").select("owner", "content", "spans").mapInArrow(_without(width), "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, length: bigint>>, kept binary")
 
 
 def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
