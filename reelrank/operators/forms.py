@@ -108,6 +108,16 @@ def ratings_append(ratings: DataFrame, new_rows: DataFrame) -> DataFrame:
     return ratings.select(*cols).unionByName(new_rows.select(*cols)).distinct()
 
 
+def new_form_ratings(ratings: DataFrame, entered: DataFrame) -> DataFrame:
+    """Distinct rating rows of ``entered``, made from forms, that ``ratings`` lacks.
+
+    Rows from forms carry their own timestamp, so only such rows of ``ratings`` are read and compared.
+    """
+    names = RATINGS_SCHEMA.fieldNames()
+    entered, known = entered.select(*names).distinct(), ratings.where(F.col("timestamp") == FORM_TIMESTAMP).select(*names)
+    return entered.join(known, [entered[name].eqNullSafe(known[name]) for name in names], "left_anti")
+
+
 def ratings_latest_upsert(ratings: DataFrame, parsed: DataFrame, forms: DataFrame) -> DataFrame:
     """One current rating per (userID, movieID) over valid logged rows and accepted form rows.
 

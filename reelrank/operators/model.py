@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from reelrank.functions.scoring import dot
 from reelrank.operators.sizing import broadcast_if_small
-from reelrank.schemas import ALS_PARAMS
+from reelrank.schemas import ALS_PARAMS, FACTORS_SCHEMA
 from reelrank.sources.versions import VersionStore
 
 MODEL_TABLE = "model"
@@ -137,27 +137,14 @@ def load_or_train(
     return save(store, train(training_rows, ratings_version, **overrides)), True
 
 
-def fold_in(
-    training_rows: DataFrame,
-    user_factors: DataFrame,
-    item_factors: DataFrame,
-    reg: float = ALS_PARAMS["regParam"],
-    rank: int = ALS_PARAMS["rank"],
-) -> DataFrame:
-    """``userID, features`` for users without factors, solved with movie vectors held fixed.
+def solved(rows: DataFrame, key: str, reg: float = ALS_PARAMS["regParam"], rank: int = ALS_PARAMS["rank"]) -> DataFrame:
+    """``id, features`` for each value of ``key``: one half-step of alternating least squares.
 
-    For such a user with n rating rows whose movie has factors (repeats
-    counted), ``x`` solves ``(YᵀY + reg·n·I) x = Yᵀr`` in double precision:
-    one ALS half-step. The sums of ``YᵀY`` and ``Yᵀr`` are ordinary
-    aggregates (combined before the shuffle); only the per-user 4x4 solves run
-    in NumPy, batched over many users at once.
+    ``rows`` has ``rating`` and ``y``, the vector of the other side. For an id with n rows (repeats
+    counted), ``x`` solves ``(YᵀY + reg·n·I) x = Yᵀr`` in double precision. The sums of ``YᵀY`` and ``Yᵀr`` are ordinary
+    aggregates (combined before the shuffle, so a blockbuster loads no task); only the small solves run
+    in NumPy, batched over many ids at once.
     """
-    rows = training_rows.join(
-        user_factors.select(F.col("id").alias("userID")), "userID", "left_anti"
-    ).join(
-        broadcast_if_small(item_factors.select(F.col("id").alias("movieID"), F.col("features").alias("y"))),
-        "movieID",
-    )
     y = [F.col("y")[i].cast(T.DoubleType()) for i in range(rank)]
     r = F.col("rating").cast(T.DoubleType())
     sums = [F.count(F.lit(1)).alias("n")]
@@ -165,13 +152,7 @@ def fold_in(
         for j in range(i, rank):
             sums.append(F.sum(y[i] * y[j]).alias(f"a_{i}_{j}"))
         sums.append(F.sum(y[i] * r).alias(f"b_{i}"))
-    normal = rows.groupBy("userID").agg(*sums)
-    schema = T.StructType(
-        [
-            T.StructField("userID", T.IntegerType()),
-            T.StructField("features", T.ArrayType(T.FloatType())),
-        ]
-    )
+    normal = rows.groupBy(F.col(key).alias("id")).agg(*sums)
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -185,9 +166,38 @@ def fold_in(
             n = pdf["n"].to_numpy(dtype=np.float64)
             a += reg * n[:, None, None] * np.eye(rank)[None, :, :]
             x = np.linalg.solve(a, b[:, :, None])[:, :, 0].astype(np.float32)
-            yield pd.DataFrame({"userID": pdf["userID"].astype(np.int32), "features": list(x)})
+            yield pd.DataFrame({"id": pdf["id"].astype(np.int32), "features": list(x)})
+
+    return normal.mapInPandas(solve, FACTORS_SCHEMA)
+
+
+def fold_in(
+    training_rows: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    reg: float = ALS_PARAMS["regParam"],
+    rank: int = ALS_PARAMS["rank"],
+) -> DataFrame:
+    """``userID, features`` for users without factors, solved with movie vectors held fixed (see ``solved``)."""
+    rows = training_rows.join(
+        user_factors.select(F.col("id").alias("userID")), "userID", "left_anti"
+    ).join(
+        broadcast_if_small(item_factors.select(F.col("id").alias("movieID"), F.col("features").alias("y"))),
+        "movieID",
+    )
+    return solved(rows, "userID", reg, rank).withColumnRenamed("id", "userID")
+
+
+def replaced(factors: DataFrame, newer: DataFrame) -> DataFrame:
+    """A factor table in which the vectors of ``newer`` take the place of older ones, or are added."""
+    return factors.join(newer.select("id"), "id", "left_anti").select("id", "features").unionByName(newer.select("id", "features"))
+
 
-    return normal.mapInPandas(solve, schema)
+def touched_vectors(training_rows: DataFrame, added: DataFrame, key: str, other: str, vectors: DataFrame) -> DataFrame:
+    """New vectors of the ids in column ``key`` of ``added``, solved from all their ratings with ``vectors`` of the other side."""
+    ids = broadcast_if_small(added.select(key).distinct())
+    others = vectors.select(F.col("id").alias(other), F.col("features").alias("y"))
+    return solved(training_rows.join(ids, key, "left_semi").join(others, other), key)
 
 
 def scored(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:

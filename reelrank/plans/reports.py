@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.operators import catalog, forms, model, ratings, requests, topk
+from reelrank.operators import catalog, forms, model, ratings, requests, topk, visits
 from reelrank.plans.storage import REJECTED_PAIRS_TABLE, new_store
 from reelrank.sources import tables
 
@@ -316,3 +316,23 @@ def form_submitter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, submissions that reached the log late and how late."""
     return forms.late_form_report(tables.forms(spark, data_dir))
+
+
+def form_last_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether recommendations lead to ratings: each form with its user's last recommend request before it."""
+    return visits.form_last_recommendation(tables.forms(spark, data_dir), tables.requests(spark, data_dir))
+
+
+def request_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each starting week come back in later weeks."""
+    return visits.request_retention(tables.requests(spark, data_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visits at one moment of each day."""
+    return visits.peak_concurrent_sessions(visits.sessions(tables.requests(spark, data_dir)))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and users by day, route and method, with all subtotals."""
+    return visits.traffic_cube(tables.requests(spark, data_dir))

@@ -8,13 +8,14 @@ lasting store to the functions in ``sources.ingest`` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import forms, ratings
-from reelrank.schemas import MOVIES_SCHEMA, RATINGS_SCHEMA
+from reelrank.schemas import FORM_TIMESTAMP, MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelrank.session import fresh_dir, store_root
 from reelrank.sources import csv_lines, ingest, tables
-from reelrank.sources.versions import VersionStore
+from reelrank.sources.versions import VersionStore, count_changes
 
 TRAINING_TABLE = "training"
 QUARANTINE_TABLE = "quarantine"
@@ -51,22 +52,22 @@ def movie_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def _csv_scan(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    lines, store = tables.read_table(spark, data_dir, name), new_store(spark, name.replace("_", "-"))
+def _csv_scan(spark: SparkSession, data_dir: str, name: str, schema, store: VersionStore | None = None) -> DataFrame:
+    lines, store = tables.read_table(spark, data_dir, name), store or new_store(spark, name.replace("_", "-"))
     checked = csv_lines.headers(lines, schema)
     checked = store.read("headers", store.write(checked, "headers"))
     store.write(checked.where("not accepted").select("file_id", "header"), REFUSED_FILES_TABLE)
     return csv_lines.parse_lines(lines, checked, schema)
 
 
-def movies_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def movies_csv_scan(spark: SparkSession, data_dir: str, store: VersionStore | None = None) -> DataFrame:
     """The catalogue's CSV exports as typed rows; files with another header are refused and listed in the store."""
-    return _csv_scan(spark, data_dir, tables.MOVIE_CSV_LINES, MOVIES_SCHEMA)
+    return _csv_scan(spark, data_dir, tables.MOVIE_CSV_LINES, MOVIES_SCHEMA, store)
 
 
-def ratings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_csv_scan(spark: SparkSession, data_dir: str, store: VersionStore | None = None) -> DataFrame:
     """The rating log's CSV exports as typed rows; files with another header are refused and listed in the store."""
-    return _csv_scan(spark, data_dir, tables.RATING_CSV_LINES, RATINGS_SCHEMA)
+    return _csv_scan(spark, data_dir, tables.RATING_CSV_LINES, RATINGS_SCHEMA, store)
 
 
 def dataset_load_or_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +90,35 @@ def ratings_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return labelled
 
 
+def append_ratings(dataset: ingest.Dataset, entered: DataFrame) -> tuple[ingest.Dataset, DataFrame]:
+    """Append rating rows made from forms to the dataset's ratings, as a set; return the new dataset and the rows added.
+
+    The ratings become a set once, which takes a full write. From then on, only rows that are new are written.
+    """
+    store, version = dataset.store, dataset.ratings_version
+    if not store.meta(ingest.RATINGS_TABLE, version).get("distinct"):
+        version = store.write(dataset.ratings.distinct(), ingest.RATINGS_TABLE, {"distinct": True})
+    added = forms.new_form_ratings(store.read(ingest.RATINGS_TABLE, version), entered)
+    version = store.append(added, ingest.RATINGS_TABLE, {"distinct": True})
+    return ingest.at_version(dataset, version), added_rows(store, version)
+
+
+def added_rows(store: VersionStore, version: int) -> DataFrame:
+    """The ratings that ``version`` itself added, without those of earlier versions."""
+    return store.spark.read.schema(RATINGS_SCHEMA).parquet(store.path(ingest.RATINGS_TABLE, version))
+
+
 def append_forms(dataset: ingest.Dataset, raw_forms: DataFrame) -> tuple[ingest.Dataset, DataFrame]:
     """Append the accepted pairs of ``raw_forms`` to the dataset's ratings as a new version.
 
     Stores the rejected pairs and the ids of submitters unknown before the
-    append. Returns the new dataset and the parsed pairs.
+    append. Returns the new dataset and the rows that were added.
     """
     parsed = forms.form_ratings_parse(raw_forms)
     store = dataset.store
     store.write(forms.rejected(parsed), REJECTED_PAIRS_TABLE)
     store.write(forms.new_user_ids(raw_forms, dataset.ratings), NEW_USERS_TABLE)
-    appended = forms.ratings_append(dataset.ratings, forms.accepted(parsed))
-    return ingest.save_ratings(dataset, appended), parsed
+    return append_ratings(dataset, forms.accepted(parsed))
 
 
 def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +128,22 @@ def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.ratings
 
 
+def ratings_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the appended form ratings changed: each row that occurs more or less often than before, and by how many times."""
+    dataset = open_dataset(spark, data_dir, new_store(spark, "ratings-changes"))
+    appended, _ = append_forms(dataset, tables.forms(spark, data_dir))
+    return dataset.store.changes(ingest.RATINGS_TABLE, dataset.ratings_version, appended.ratings_version)
+
+
+def version_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that were stored month by month, merged into few files; how many before and after is kept in the version's marker."""
+    store = new_store(spark, "ratings-compaction")
+    timed = F.when(F.col("timestamp") != FORM_TIMESTAMP, F.timestamp_seconds("timestamp"))
+    month = F.substring(F.date_from_unix_date(F.floor(F.unix_seconds(timed) / 86_400).cast("int")).cast("string"), 1, 7)
+    store.append_each(tables.ratings(spark, data_dir).withColumn("month", month), ingest.RATINGS_TABLE, "month")
+    return store.read(ingest.RATINGS_TABLE, store.compact(ingest.RATINGS_TABLE))
+
+
 def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current rating per user and movie after merging form ratings, saved as a new version."""
     store = new_store(spark, "ratings-upsert")
@@ -118,3 +152,43 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.ratings(spark, data_dir), forms.form_ratings_parse(raw_forms), raw_forms
     )
     return store.read(CURRENT_RATINGS_TABLE, store.write(merged, CURRENT_RATINGS_TABLE))
+
+
+def dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write movies and ratings as CSV files that the ingest reads back; return ``dataset`` and ``record``, the text of each row.
+
+    Fails if the files don't give the same rows when they are read back.
+    """
+    folder, records = fresh_dir(spark, "csv-export"), []
+    for name, table, read in (
+        (ingest.MOVIES_TABLE, tables.movies(spark, data_dir), ingest.read_movies_csv),
+        (ingest.RATINGS_TABLE, tables.ratings(spark, data_dir), ingest.read_ratings_csv),
+    ):
+        ingest.write_csv(table, f"{folder}/{name}")
+        changed = count_changes(table, read(spark, f"{folder}/{name}")).limit(1).collect()
+        if changed:
+            raise ValueError(f"the CSV files of {name} in {folder} read back differently: {changed[0]}")
+        records.append(table.select(F.lit(name).alias("dataset"), csv_lines.record(table).alias("record")))
+    return records[0].unionByName(records[1])
+
+
+def erase_users(spark: SparkSession, data_dir: str, asked: Column | None = None) -> DataFrame:
+    """Delete the users who asked for it from stored copies of every table that names users; report what went.
+
+    ``asked`` is a condition on column ``user``. By default those whose id is divisible by 100 count, as no table holds such
+    requests. A copy's earlier version goes once the new one is complete and holds none of these users.
+    """
+    store, report = new_store(spark, "erase-users"), []
+    gone = F.coalesce(F.col("user") % 100 == 0 if asked is None else asked, F.lit(False))
+    for name, column in ((tables.MOVIE_RATINGS, "userID"), (tables.SAVED_USER_FACTORS, "id"), (tables.RATING_FORMS, "userID"), (tables.API_REQUESTS, "user_id")):
+        copied = store.write(tables.read_table(spark, data_dir, name), name)
+        rows = store.read(name, copied).withColumn("user", F.col(column))
+        cleaned = store.write(rows.where(~gone).drop("user"), name)
+        # The new version is counted by itself, to confirm what it holds.
+        left = store.read(name, cleaned).withColumn("user", F.col(column)).agg(F.count(F.lit(1)), F.count(F.when(gone, 1))).first()
+        removed = rows.where(gone).agg(F.countDistinct("user"), F.count(F.lit(1))).first()
+        if left[1]:
+            raise ValueError(f"{left[1]} rows of erased users are left in {name}")
+        store.drop(name, copied)
+        report.append((name, removed[0], removed[1], left[0]))
+    return spark.createDataFrame(report, "table_name string, users_removed bigint, rows_removed bigint, rows_left bigint")

@@ -32,9 +32,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/reelrank/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stream_root(spark: SparkSession, name: str, data_dir: str, origin: str) -> str:
-    """The lasting folder of the stream job ``name`` over one input, where a stopped job finds its progress."""
-    key = hashlib.sha1(f"{data_dir.rstrip('/')} {origin}".encode()).hexdigest()[:16]
+def stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of the stream job ``name`` over one data folder, where a stopped job finds its progress."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/reelrank/{name}-{key}"
 
 

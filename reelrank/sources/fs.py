@@ -6,6 +6,8 @@ version store below behaves the same on a laptop and on a cluster.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -26,12 +28,27 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def origin(spark: SparkSession, path: str) -> str:
-    """Name, size and time of the first data file of a table, which tell a replaced table from one that grew."""
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of each data file of a table, which is a file or a folder of them."""
     fs, hpath = _fs_and_path(spark, path)
     files = [s for s in fs.listStatus(hpath) if not s.getPath().getName().startswith(("_", "."))]
-    first = min(files, key=lambda s: s.getPath().getName())
-    return f"{first.getPath().getName()} {first.getLen()} {first.getModificationTime()}"
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in files)
+
+
+def origin(spark: SparkSession, path: str) -> str:
+    """What tells a table's data files from any others."""
+    return hashlib.sha1("\n".join(data_files(spark, path)).encode()).hexdigest()
+
+
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total size of the Parquet files below a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    found, count, total = fs.listFiles(hpath, True), 0, 0
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName().endswith(".parquet"):
+            count, total = count + 1, total + status.getLen()
+    return count, total
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -61,3 +78,9 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the caller made in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

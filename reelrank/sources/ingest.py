@@ -11,9 +11,8 @@ movies table.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ MOVIES_TABLE = "movies"
 RATINGS_TABLE = "ratings"
 
 
-def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
     # enforceSchema=False checks the header names against the schema (ignoring
     # case); escape='"' reads doubled quotes inside quoted fields; PERMISSIVE
     # turns unparsable fields into NULL instead of failing the job.
@@ -36,12 +35,13 @@ def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         escape='"',
         enforceSchema=False,
         mode="PERMISSIVE",
+        multiLine=multi_line,
     )
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The movies CSV under ``movieID INT, title STRING, genres STRING``."""
-    return _read_csv(spark, path, MOVIES_SCHEMA)
+    return _read_csv(spark, path, MOVIES_SCHEMA, multi_line=True)  # titles may hold line ends
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +49,11 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, RATINGS_SCHEMA)
 
 
+def write_csv(table: DataFrame, path: str) -> None:
+    """Write a table as CSV files with a header that ``read_movies_csv`` and ``read_ratings_csv`` read without loss."""
+    table.write.csv(path, header=True, escape='"', encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def ingest(store: VersionStore, table: str, typed: DataFrame) -> tuple[int, DataFrame]:
     """Store a typed table as a new version; return the version and its stored rows."""
     version = store.write(typed, table)
@@ -104,11 +109,11 @@ def load_or_ingest(
     """Open the newest stored movies and ratings, ingesting each missing one.
 
     ``raw_movies`` and ``raw_ratings`` are called only when their table has no
-    stored version. The ratings are cached, since every request reads them.
+    stored version. Nothing is cached: the stored files are columnar, and jobs read few of their columns.
+    A service that answers many requests from one session can ``persist`` the ratings itself, and release them.
     """
     movies_version, movies = _load_one(store, MOVIES_TABLE, raw_movies, MOVIES_SCHEMA)
     ratings_version, ratings = _load_one(store, RATINGS_TABLE, raw_ratings, RATINGS_SCHEMA)
-    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
     return Dataset(store, movies, ratings, movies_version, ratings_version)
 
 
@@ -116,11 +121,13 @@ def save_ratings(dataset: Dataset, ratings: DataFrame | None = None) -> Dataset:
     """Save ratings as a new version and return a dataset that reads it back.
 
     The new version is written next to the one being read, never over it, so
-    saving twice in a row loses nothing. The cache of the replaced ratings is
-    released once the new version is cached.
+    saving twice in a row loses nothing.
     """
     new = dataset.ratings if ratings is None else conform(ratings, RATINGS_SCHEMA)
     version = dataset.store.write(new, RATINGS_TABLE)
-    reloaded = dataset.store.read(RATINGS_TABLE, version).persist(StorageLevel.MEMORY_AND_DISK)
-    dataset.ratings.unpersist()
-    return Dataset(dataset.store, dataset.movies, reloaded, dataset.movies_version, version)
+    return at_version(dataset, version)
+
+
+def at_version(dataset: Dataset, version: int) -> Dataset:
+    """The dataset with another stored version of the ratings."""
+    return replace(dataset, ratings=dataset.store.read(RATINGS_TABLE, version), ratings_version=version)

@@ -9,6 +9,10 @@ the marker, so a failed or running write is never read, and saving while a
 job still reads the previous version loses nothing. One writer per table is
 assumed.
 
+A version need not hold its whole table. Small additions are versions of their own, whose marker lists the
+earlier folders that belong to the table as well (``parts``). ``compact`` merges such parts into one version with
+few files. The folders it replaces stay where they are, since jobs may still read them.
+
 The root must be storage every executor can reach; ``session.store_root``
 takes it from ``spark.checkpoint.dir``.
 """
@@ -20,12 +24,23 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.sources import fs
 
 MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 VERSION = "version"
+PARTS = "parts"
+#: Size that merged files aim at.
+FILE_BYTES = 256 << 20
+
+
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that stand more or less often in ``new`` than in ``old``, with ``change``, by how many times."""
+    names = new.columns
+    marked = [side.select(*names, F.lit(sign).cast("bigint").alias("change")) for side, sign in ((old, -1), (new, 1))]
+    return marked[0].unionByName(marked[1]).groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 class VersionStore:
@@ -36,6 +51,7 @@ class VersionStore:
         self.root = root.rstrip("/")
         # Complete versions never change, so each marker is looked up and read once.
         self._markers: dict[tuple[str, int], dict | None] = {}
+        self._written: set[tuple[str, int]] = set()
 
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -83,9 +99,83 @@ class VersionStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        fs.write_text(self.spark, f"{target}/{MARKER}", json.dumps(meta or {}, sort_keys=True))
+        self._commit(table, version, meta or {})
+        return version
+
+    def append(self, df: DataFrame, table: str, meta: dict | None = None) -> int:
+        """A new version of ``table`` with the rows of the newest one and those of ``df``, of which only the latter are written."""
+        latest = self.latest(table)
+        parts = [] if latest is None else self.parts(table, latest)
+        return self.write(df, table, {**(meta or {}), PARTS: [*parts, self._next_number(table)]})
+
+    def append_each(self, df: DataFrame, table: str, by: str, meta: dict | None = None) -> list[int]:
+        """As one ``append`` for each value of column ``by``, all written by a single job.
+
+        The pieces become part of the table one after the other, so a stop halfway leaves a state with some of them.
+        """
+        values = sorted((row[0] for row in df.select(by).distinct().collect()), key=lambda value: (value is not None, value))
+        first, latest = self._next_number(table), self.latest(table)
+        numbers = F.lit(None).cast("string")
+        for k, value in enumerate(values):
+            numbers = F.when(F.col(by).eqNullSafe(F.lit(value)), f"{first + k:06d}").otherwise(numbers)
+        pieces = df.withColumn(VERSION, numbers).drop(by).repartition(VERSION)
+        pieces.write.mode("append").partitionBy(VERSION).parquet(self._table_dir(table))
+        parts = [] if latest is None else self.parts(table, latest)
+        for version in range(first, first + len(values)):
+            parts = [*parts, version]
+            self._commit(table, version, {**(meta or {}), PARTS: parts})
+        return list(range(first, first + len(values)))
+
+    def parts(self, table: str, version: int) -> list[int]:
+        """Versions whose folders together make up ``version`` of ``table``."""
+        return self.meta(table, version).get(PARTS, [version])
+
+    def files(self, table: str, version: int) -> int:
+        """Number of data files behind a version."""
+        return sum(fs.size(self.spark, self.path(table, part))[0] for part in self.parts(table, version))
+
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> int:
+        """Merge the parts of the newest version into a new one with files of about ``file_bytes``; return its number.
+
+        Its marker keeps the metadata and adds the number of files before and after. One that is a single part already stays.
+        """
+        latest = self.latest(table)
+        if latest is None:
+            raise FileNotFoundError(f"no complete version of {table!r} under {self.root}")
+        parts = self.parts(table, latest)
+        sizes = [fs.size(self.spark, self.path(table, part)) for part in parts]
+        before, wanted = sum(n for n, _ in sizes), -(-sum(size for _, size in sizes) // file_bytes)
+        if before <= max(wanted, 1):
+            return latest
+        version = self._next_number(table)
+        # Without a shuffle: each task reads several whole files and writes one.
+        self.read(table, latest).coalesce(max(wanted, 1)).write.mode("errorifexists").parquet(self.path(table, version))
+        after = fs.size(self.spark, self.path(table, version))[0]
+        meta = {key: value for key, value in self.meta(table, latest).items() if key != PARTS}
+        self._commit(table, version, {**meta, "merged": latest, "files_before": before, "files_after": after})
         return version
 
+    def changes(self, table: str, old: int, new: int) -> DataFrame:
+        """Rows that stand more or less often in version ``new`` than in ``old``, with ``change``, by how many times.
+
+        NULL equals NULL and NaN equals NaN. Folders that both versions share are not read.
+        """
+        before, after = self.parts(table, old), self.parts(table, new)
+        schema = self.read(table, new).schema
+        sides = [[self.path(table, part) for part in own if part not in other] for own, other in ((before, after), (after, before))]
+        return count_changes(*[self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema) for paths in sides])
+
+    def drop(self, table: str, version: int) -> None:
+        """Delete a version that this object wrote itself and that no other one builds on."""
+        if (table, version) not in self._written or any(version in self.parts(table, other) for other in self.versions(table) if other != version):
+            raise ValueError(f"version {version} of {table!r} is still needed or was written by another job")
+        fs.delete(self.spark, self.path(table, version))
+        self._markers.pop((table, version), None)
+
+    def _commit(self, table: str, version: int, meta: dict) -> None:
+        fs.write_text(self.spark, f"{self.path(table, version)}/{MARKER}", json.dumps(meta, sort_keys=True))
+        self._written.add((table, version))
+
     def meta(self, table: str, version: int) -> dict:
         found = self._markers.get((table, version))
         if found is None:
@@ -99,7 +189,11 @@ class VersionStore:
             version = self.latest(table)
         if version is None:
             raise FileNotFoundError(f"no complete version of {table!r} under {self.root}")
-        return self.spark.read.parquet(self.path(table, version))
+        parts = self.parts(table, version)
+        if parts == [version]:
+            return self.spark.read.parquet(self.path(table, version))
+        reader = self.spark.read.option("basePath", self._table_dir(table))
+        return reader.parquet(*[self.path(table, part) for part in parts]).drop(VERSION)
 
     def find(self, table: str, **wanted) -> int | None:
         """Newest complete version whose metadata has all ``wanted`` items."""

@@ -12,7 +12,7 @@ whatever their delay. So each micro-batch:
    facts of those groups only, and appends those rows, tagged with the
    batch id, to an append-only result table.
 
-The current result is the newest row of each group. Both steps are keyed by
+The current result is the newest rows of each group. Both steps are keyed by
 batch id, so a batch replayed after a restart reuses what it wrote.
 """
 
@@ -105,13 +105,13 @@ class IncrementalAggregate:
         return self.partition(facts) if self.partition is not None else F.lit(0)
 
     def result(self) -> DataFrame | None:
-        """The current aggregate: the newest row of each group, or None before any batch."""
+        """The current aggregate: what the last batch to touch it wrote for each group, or None before any batch."""
         rows = self.store.read_all(self.result_table)
         if rows is None:
             return None
         newest = Window.partitionBy(*self.groups).orderBy(F.col(BATCH).desc())
         return (
-            rows.withColumn("_n", F.row_number().over(newest))
+            rows.withColumn("_n", F.rank().over(newest))
             .where(F.col("_n") == 1)
             .drop("_n", BATCH)
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.times import utc_day
-from reelrank.operators import catalog, topk
+from reelrank.operators import catalog, topk, visits
 from reelrank.operators.sizing import broadcast_if_small
 from reelrank.sources import tables
 from reelrank.sources.versions import VersionStore
@@ -17,6 +17,7 @@ from reelrank.streaming.runner import lasting_store, run_batches, stream_table
 ANSWERS = "recommend_answers"
 BATCH = "batch_id"
 WINDOW = "5 minutes"
+SESSION_SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, requests bigint"
 
 ANSWER_SCHEMA = T.StructType(
     [
@@ -124,3 +125,26 @@ def route_counts_windowed_stream(
     store = lasting_store(spark, "route-windows", data_dir, tables.API_REQUESTS)
     stream = stream_table(spark, data_dir, tables.API_REQUESTS, max_files_per_trigger)
     return route_window_counts(spark, stream, store)
+
+
+def user_sessions(spark: SparkSession, request_stream: DataFrame, store: VersionStore) -> DataFrame:
+    """Consume ``request_stream`` into sessions per user.
+
+    What is kept up to date are the sessions within a user's day. A late row only changes those of its own day, whatever it
+    joins or splits there, and days are joined when the result is read. So no row is ever too late.
+    """
+    visited = IncrementalAggregate(store, "visits", ["request_id"], ["user_id", "day"], visits.day_sessions, lambda f: f["day"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where(F.col("user_id").isNotNull())
+        visited.apply(known.select("request_id", "user_id", "requested_at", utc_day("requested_at").alias("day")), batch_id)
+
+    run_batches(request_stream, apply, f"{store.root}/_checkpoints/visits")
+    found = visited.result()
+    return spark.createDataFrame([], SESSION_SCHEMA) if found is None else visits.whole_sessions(found)
+
+
+def session_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits per user from the request log as a stream: first and last request, and how many there were."""
+    store = lasting_store(spark, "sessions", data_dir, tables.API_REQUESTS)
+    return user_sessions(spark, stream_table(spark, data_dir, tables.API_REQUESTS, max_files_per_trigger), store)

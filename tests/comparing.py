@@ -1,10 +1,12 @@
-"""Comparing query results with DuckDB: the tables as views, and rows without their order."""
+"""Where the test data is, and comparisons of results with DuckDB: the tables as views, and rows without their order."""
 
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
+import pytest
 
 PROJECT_TABLES = [
     "movie_catalog",
@@ -16,6 +18,13 @@ PROJECT_TABLES = [
 ]
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
+    return root
+
+
 def oracle(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -7,7 +7,7 @@ import shutil
 
 import pytest
 
-from reelrank.operators import model, ratings
+from reelrank.operators import forms, model, ratings
 from reelrank.plans import modeling
 from reelrank.plans.storage import new_store
 from reelrank.sources import fs, tables
@@ -51,3 +51,29 @@ def test_half_a_saved_model_is_an_error(spark, small_dir, tmp_path):
     shutil.copyfile(f"{small_dir}/{tables.SAVED_USER_FACTORS}.parquet", f"{tmp_path}/{tables.SAVED_USER_FACTORS}.parquet")
     with pytest.raises(FileNotFoundError):
         modeling.saved_model_origin(spark, str(tmp_path))
+
+
+def test_a_stream_goes_on_when_its_folder_grows(spark, small_dir, tmp_path):
+    """A new part file sorts before those that were there."""
+    source = spark.read.parquet(f"{small_dir}/rating_forms.parquet")
+    for name, part in (("b", 0), ("a", 1)):
+        source.where(f"form_id % 2 = {part}").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        (written,) = (tmp_path / name).glob("*.parquet")
+        (tmp_path / "rating_forms.parquet").mkdir(exist_ok=True)
+        shutil.copyfile(written, tmp_path / "rating_forms.parquet" / f"{name}.parquet")
+        found = forms_stream.hourly_form_counts_stream(spark, str(tmp_path))
+        root = lasting_store(spark, "hourly-forms", str(tmp_path), tables.RATING_FORMS).root
+        assert root.endswith("run-000000")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, forms_stream.hourly_form_counts_stream(spark, small_dir).collect()))
+
+
+def test_ingested_forms_follow_replaced_ratings(spark, small_dir, tmp_path):
+    shutil.copyfile(f"{small_dir}/rating_forms.parquet", tmp_path / "rating_forms.parquet")
+    every = spark.read.parquet(f"{small_dir}/movie_ratings.parquet")
+    for k, rows in enumerate((every, every.limit(50))):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{k}")
+        (written,) = (tmp_path / str(k)).glob("*.parquet")
+        shutil.copyfile(written, tmp_path / "movie_ratings.parquet")
+        entered = forms.accepted(forms.form_ratings_parse(tables.forms(spark, small_dir)))
+        wanted = forms.ratings_append(tables.ratings(spark, str(tmp_path)), entered)
+        assert forms_stream.form_stream_ingest(spark, str(tmp_path)).count() == wanted.count()
