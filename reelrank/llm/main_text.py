@@ -149,7 +149,7 @@ def fit(web: DataFrame) -> Trees | None:
     if not prose:
         return None
     random = np.random.default_rng(11)
-    learned = [nodes for nodes, _ in found] + [parse(designed_page(prose, random))[0] for _ in range(DESIGNS)]
+    learned = [nodes for nodes, _ in found] + [parse(designed_page(prose, random), marked=True)[0] for _ in range(DESIGNS)]
     data = [(float(label), Vectors.dense(row)) for nodes in learned if (labels := _labels(nodes)) is not None for label, row in zip(labels, features(nodes), strict=True)]
     table = spark.createDataFrame(data, ["label", "features"]).coalesce(1).cache()
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=3).fit(table)

@@ -9,11 +9,12 @@ import numpy as np
 
 #: Elements that are part of the line they stand in.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style template noscript iframe object svg math canvas title textarea select".split())
+HIDDEN = frozenset("script style template noscript iframe object svg canvas title textarea select annotation annotation-xml".split())
 #: Elements that end when one like them begins: those that end, and those that they do not reach out of.
 ENDS = {
     "li": (frozenset({"li"}), frozenset("ul ol menu".split())),
@@ -43,35 +44,52 @@ OTHER_WORDS = frozenset(
     "replies respond response responses search share sharing sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar trending warning widget".split()
 )
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|\Z|(?=<))""", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-#: In pages made for training, tells whether an element begins main text (1) or something else (0).
+#: Quotes only count after an equals sign, so one within a bare value or in text doesn't hide what follows.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>]*+))*+)(?:>|\Z|(?=<))""",
+    re.DOTALL,
+)
+_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: In pages made for training, an attribute that tells whether an element begins main text (1) or something else (0).
 MARK = "data-is-main="
+#: Elements nested deeper than this are siblings, as in browsers.
+MOST_DEPTH = 500
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
     __slots__ = ("tag", "words", "parent", "depth", "place", "own", "links", "tags", "mark")
 
-    def __init__(self, tag: str, attributes: str, parent: int, depth: int, place: int) -> None:
+    def __init__(self, tag: str, attributes: str, parent: int, depth: int, place: int, marked: bool = False) -> None:
         self.tag, self.parent, self.depth, self.place = tag, parent, depth, place
         self.words = {word.lower() for value in _NAMES.findall(attributes) for word in _WORD.findall("".join(value))} if attributes else ()
-        self.mark = attributes[attributes.index(MARK) + len(MARK)] if MARK in attributes else ""
+        self.mark = attributes.partition(MARK)[2][:1] if marked else ""
         self.own = self.links = self.tags = 0
 
 
-def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
+def parse(html: str, marked: bool = False) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its blocks of text in order as (node, text).
 
     A block is text between the edges of block elements, with character references decoded and white space as
-    single spaces. Elements left open end with their parent, and a page that is cut off ends all.
+    single spaces. Elements left open end with their parent, and a page that is cut off ends all. Only in pages that were made
+    with marks, which `marked` tells, do those count.
     """
     nodes, blocks = [Node("", "", -1, 0, 0)], []
     children = [0]
     here, at, parts, in_link = 0, 0, [], 0
+    opened: dict[str, int] = {}  # elements that are open, by name, so that no search for one is in vain
+
+    def leave(node: int) -> int:
+        """Close all elements up to and with `node`; the one that holds it."""
+        to = here
+        while to != node:
+            opened[nodes[to].tag] -= 1
+            to = nodes[to].parent
+        opened[nodes[node].tag] -= 1
+        return nodes[node].parent
 
     def add(tag: str, attributes: str) -> int:
-        nodes.append(Node(tag, attributes, here, nodes[here].depth + 1, children[here]))
+        nodes.append(Node(tag, attributes, here, nodes[here].depth + 1, children[here], marked))
         children[here] += 1
         children.append(0)
         return len(nodes) - 1
@@ -122,24 +140,27 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         end_block()
         if closing:
-            to = here
-            while to and nodes[to].tag != tag:
-                to = nodes[to].parent
-            if to:
-                here, in_link = nodes[to].parent, 0
+            if opened.get(tag):
+                to = here
+                while nodes[to].tag != tag:
+                    to = nodes[to].parent
+                here, in_link = leave(to), 0
             continue
         if nodes[here].tag == "p":
-            here = nodes[here].parent
-        if tag in ENDS:
+            here = leave(here)
+        if tag in ENDS and any(opened.get(name) for name in ENDS[tag][0]):
             ended, within = ENDS[tag]
             to = here
             while to and nodes[to].tag not in ended and nodes[to].tag not in within:
                 to = nodes[to].parent
             if nodes[to].tag in ended:
-                here = nodes[to].parent
+                here = leave(to)
         nodes[here].tags += 1
         if tag not in VOID:
+            if nodes[here].depth >= MOST_DEPTH:
+                here = leave(here)
             here = add(tag, token[3])
+            opened[tag] = opened.get(tag, 0) + 1
     end_block()
     return nodes, blocks
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import io
 import random
 from hashlib import sha1
@@ -149,3 +150,34 @@ def test_a_chosen_node_has_a_chosen_parent():
 def test_open_elements_end_where_they_must():
     _, blocks = page_nodes.parse("<ul><li>a<li>b<ul><li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table><p>h<b>i<p>j<br>k<!-- l --> &lt;m 3 < 4")
     assert [text for _, text in blocks] == ["a", "b", "c", "d", "e", "f", "g", "hi", "j k <m 3 < 4"]
+
+
+def test_damaged_markup_loses_no_text():
+    def lines(html: str) -> list[str]:
+        return [text for _, text in page_nodes.parse(html)[1]]
+
+    assert lines("<div data-is-main=>a</div><p data-is-main=1>b") == ["a", "b"]
+    assert lines("<p title=it's>a</p><p>b's</p>") == ["a", "b's"]
+    assert lines("<p title=\"x>y\" class='z'>a<p id=\"open>b</p><p>c") == ["a", "b", "c"]
+    assert lines("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds") == ["so x=2 holds"]
+    assert not any(node.mark for node in page_nodes.parse("<p data-is-main=1>a")[0])
+    assert page_nodes.parse("<p data-is-main=1>a", marked=True)[0][1].mark == "1"
+
+
+def test_random_markup_keeps_its_words_and_takes_linear_time():
+    """The same signs come out as from the standard library's parser, white space aside."""
+    from html.parser import HTMLParser
+
+    draw = random.Random(3)
+    parts = ["<div>", "</div>", "<p class=a>", "</p>", "<li>", "</ul>", "<ul id='b c'>", "<td>", "</table>", "<b>", "</b>", "<br/>", "<!-- no -->", "<a href=\"x?a=1&b='2'\">", "</a>", "</x>", " ", "&amp;"]
+    for _ in range(300):
+        html = "".join(draw.choice(parts) if draw.random() < 0.6 else f" w{draw.randrange(99)} " for _ in range(40))
+        plain, seen = HTMLParser(), []
+        plain.handle_data = seen.append
+        plain.feed(html)
+        plain.close()
+        assert "".join("".join(text for _, text in page_nodes.parse(html)[1]).split()) == "".join("".join(seen).split())
+    started = time.process_time()
+    for html in ("<div>" * 40_000 + "</p>" * 40_000, "<ul>" + "<div>" * 20_000 + "<li></li>" * 20_000, "<p a='" * 40_000, "<" * 100_000, "<a b=" * 50_000):
+        page_nodes.parse(html)
+    assert time.process_time() - started < 30
