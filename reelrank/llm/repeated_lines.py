@@ -29,6 +29,8 @@ from xxhash import xxh3_128_digest
 from reelrank.llm.tables import documents, stored, texts
 
 MIN_WORDS = 50
+_DOC = ["doc_id", "version"]
+_PLACE = [*_DOC, "line"]
 
 
 def _shortest_runs(sums: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,48 +51,52 @@ def _lines(min_words: int) -> Callable:
     def of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                owners, places, keys, spans, sizes = [], [], [], [], []
-                for doc_id, text in zip(*(batch.column(k).slice(at, 1000).to_pylist() for k in ("doc_id", "text")), strict=True):
+                owners, versions, places, keys, spans, sizes = [], [], [], [], [], []
+                for doc_id, version, text in zip(*(batch.column(k).slice(at, 1000).to_pylist() for k in (*_DOC, "text")), strict=True):
                     found = [(line.strip(), len(line.split())) for line in text.split("\n")]
                     found = [pair for pair in found if pair[1]]
                     sums = np.cumsum([0, *(n for _, n in found)])
                     first, lengths = _shortest_runs(sums, min_words)
                     owners += [doc_id] * len(found)
+                    versions += [version] * len(found)
                     places += range(len(found))
                     keys += [xxh3_128_digest(line.encode()) for line, _ in found]
                     spans += lengths.tolist()
                     sizes += np.bincount(first, minlength=len(found)).tolist()
                 runs = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(spans, pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), runs], ["doc_id", "line", "key", "spans"])
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(versions, pa.int64()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), runs], [*_PLACE, "key", "spans"])
 
     return of
 
 
 def _ranked(suffixes: DataFrame, *keys: str, spans: str = "spans") -> DataFrame:
     """Suffixes whose `keys` occur more than once, with `rank`, the first place where they do, and their `spans`."""
-    place = F.struct("doc_id", "line")
+    place = F.struct(*_PLACE)
     intervals = suffixes.groupBy(*keys).agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return suffixes.join(intervals, [*keys]).select("doc_id", "line", spans, F.col("first").alias("rank"))
+    return suffixes.join(intervals, [*keys]).select(*_PLACE, spans, F.col("first").alias("rank"))
 
 
 def copied_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`doc_id`, `line` and `span` of runs of lines that occur at an earlier place; lines count from 0, without blank ones."""
-    place = F.struct("doc_id", "line")
-    lines = texts(docs).mapInArrow(_lines(min_words), "doc_id bigint, line int, key binary, spans array<int>")
-    level, width, copies = stored(_ranked(lines, "key"), "line-ranks"), 1, []
+    """`doc_id`, `version`, `line` and `span` of runs of lines that occur at an earlier place; lines count from 0, without blank ones.
+
+    `version` is a hash of the text, which tells apart rows with one id. Rows with equal texts as well count as one.
+    """
+    place = F.struct(*_PLACE)
+    lines = texts(docs).withColumn("version", F.xxhash64("text")).mapInArrow(_lines(min_words), "doc_id bigint, version bigint, line int, key binary, spans array<int>")
+    level, width, copies = stored(_ranked(lines, "key").dropDuplicates(_PLACE), "line-ranks"), 1, []
     while True:
         copies.append(level.where(F.array_contains("spans", width) & (F.col("rank") < place)).withColumn("span", F.lit(width)))
         if width > 1:
-            ends = level.select("doc_id", F.col("line").alias("end"), F.col("rank").alias("end_rank"))
-            runs = level.select("doc_id", "line", "rank", F.explode("spans").alias("span"))
+            ends = level.select(*_DOC, F.col("line").alias("end"), F.col("rank").alias("end_rank"))
+            runs = level.select(*_PLACE, "rank", F.explode("spans").alias("span"))
             longer = runs.where((F.col("span") > width) & (F.col("span") < 2 * width)).withColumn("end", F.col("line") + F.col("span") - width)
-            copies.append(_ranked(longer.join(ends, ["doc_id", "end"]), "rank", "end_rank", "span", spans="span").where(F.col("rank") < place))
+            copies.append(_ranked(longer.join(ends, [*_DOC, "end"]), "rank", "end_rank", "span", spans="span").where(F.col("rank") < place))
         if level.where(F.array_max("spans") >= 2 * width).isEmpty():
             break
-        after = level.select("doc_id", (F.col("line") - width).alias("line"), F.col("rank").alias("next_rank"))
-        level = stored(_ranked(level.join(after, ["doc_id", "line"]), "rank", "next_rank"), "line-ranks")
+        after = level.select(*_DOC, (F.col("line") - width).alias("line"), F.col("rank").alias("next_rank"))
+        level = stored(_ranked(level.join(after, _PLACE), "rank", "next_rank"), "line-ranks")
         width *= 2
-    return stored(reduce(DataFrame.union, [part.select("doc_id", "line", "span") for part in copies]), "copied-runs")
+    return stored(reduce(DataFrame.union, [part.select(*_PLACE, "span") for part in copies]), "copied-runs")
 
 
 _KEPT = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed_lines", T.LongType())])
@@ -120,11 +126,13 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     """`docs` with copied passages cut out of `text`, and a new column `removed_lines`.
 
     All other columns and all rows stay; null texts stay null, and a text of which nothing is left is empty. Rows without an
-    id stay as they are. Rows that share an id are one document, and lose the same lines.
+    id stay as they are. Rows that share an id and a text count as one document, of which each row loses the same lines; rows
+    that share an id only are different documents.
     """
-    runs = copied_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("line", "span")).alias("runs"))
+    runs = copied_runs(docs, min_words).groupBy(*_DOC).agg(F.collect_set(F.struct("line", "span")).alias("runs")).alias("runs")
+    same = (F.col("docs.doc_id") == F.col("runs.doc_id")) & (F.xxhash64(F.coalesce("docs.text", F.lit(""))) == F.col("runs.version"))
     # Copied runs grow with the corpus, so they are never broadcast, however few a small corpus has.
-    joined = docs.alias("docs").join(runs.withColumnRenamed("doc_id", "run_doc_id").alias("runs").hint("merge"), F.col("docs.doc_id") == F.col("runs.run_doc_id"), "left")
+    joined = docs.alias("docs").join(runs.hint("merge"), same, "left")
     others = [F.col(f"docs.`{name}`") for name in docs.columns if name not in ("text", "removed_lines")]
     cut = joined.select(*others, _without(F.col("docs.text"), F.col("runs.runs")).alias("cut"))
     return cut.select(*[F.col("cut.text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name != "removed_lines"], "cut.removed_lines")

@@ -128,3 +128,15 @@ def test_no_documents_give_no_rows(odd_docs):
     none = odd_docs.limit(0)
     for job in (exact_duplicates.exact_duplicates, near_duplicates.near_duplicates, repeated_lines.without_repeated_passages):
         assert job(none).count() == 0
+
+
+def test_rows_with_one_id_lose_the_same_lines_or_are_different_documents(spark):
+    lines = [f"{k} " + " ".join(f"w{k}{j}" for j in range(12)) for k in range(16)]
+    text, other = "\n".join(lines), "\n".join(["new"] + lines[:8])
+    rows = [(1, text)] * 4 + [(2, text)] * 3 + [(1, other)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, removed_lines string")
+    found = sorted((row.doc_id, len(row.text), row.removed_lines) for row in repeated_lines.without_repeated_passages(docs).collect())
+    # Which of the two texts of document 1 is the earlier one is decided by a hash.
+    assert [row[2] for row in found if row[0] == 2] == [16] * 3
+    ones = sorted(row[2] for row in found if row[0] == 1)
+    assert ones in ([0, 0, 0, 0, 8], [0, 8, 8, 8, 8])
