@@ -2,7 +2,7 @@
 
 Each document becomes its token ids and an end token. Whole windows of long documents are sequences of
 their own; what is left, at most 1023 tokens a document, goes into a BM25 index. A piece that is not yet
-packed starts a sequence, its most telling terms are looked up, and its unused neighbours fill the window,
+packed starts a sequence, all its terms are looked up, and its unused neighbours fill the window,
 the best first. When none fits any more, the best one is cut, so only the last sequence of an index has
 padding.
 
@@ -15,19 +15,18 @@ other shards are not found.
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.encoding import byte_letters, vocabulary
-from reelrank.llm.merging import Remembered
 from reelrank.llm.tables import documents, stored, texts
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -36,9 +35,8 @@ END = 0
 SHARD_TOKENS = 1_000_000
 #: Terms of a piece that decide its place among the shards.
 TOPIC_TERMS = 3
-#: Terms of a piece that are looked up, those of the greatest weight.
-QUERY_TERMS = 24
-REMEMBERED_CHUNKS = 500_000
+#: Text encoded at a time; a longer one goes alone.
+ENCODED_BYTES = 8 << 20
 #: BM25's usual settings: how soon repeats of a term stop counting, and how much length matters.
 K1, B = 1.2, 0.75
 
@@ -57,23 +55,51 @@ class ByteEncoder:
         ranks = {bytes(letters[x] for x in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
-        self.chunks = Remembered(self._chunk, REMEMBERED_CHUNKS)
-
-    def _chunk(self, chunk: str) -> bytes | None:
-        """Ids of a space and the text after it; None if the space belongs to more white space."""
-        if not chunk or chunk[0].isspace():
-            return None
-        return array("I", self.encoding.encode_ordinary(" " + chunk)).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers."""
-        if not any(mark in text for mark in self.special):
-            # Between a space and what stands before it, there is always a boundary, unless that is white space too.
-            first, *others = text.split(" ")
-            found = [self.chunks[chunk] for chunk in others]
-            if None not in found:
-                return b"".join([array("I", self.encoding.encode_ordinary(first)).tobytes(), *found])
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        self.spaced = np.zeros(self.size, bool)  # tokens that begin with a space
+        self.spaced[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def encoded(self, column: pa.Array, end: int) -> pa.Array:
+        """The ids of each text, and `end` after them, as 32-bit integers.
+
+        Between a space and what stands before it there is always a boundary, unless that is white space too. So texts are cut at
+        spaces, and each different piece is encoded once: all of them in one text, where a token with a space begins the next.
+        """
+        pieces = pc.split_pattern(column.cast(pa.large_string()), " ")
+        edges = np.asarray(pieces.offsets) - pieces.offsets[0].as_py()
+        distinct = pieces.flatten().dictionary_encode()
+        codes, words = distinct.indices.to_numpy().astype(np.int64), distinct.dictionary
+        firsts = words.take(pa.array(codes[edges[:-1]])).to_pylist()
+        fits = ~pc.or_(pc.equal(words, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(words, 0, 1))).to_numpy(zero_copy_only=False)
+        # Texts with further white space after a space, or with special tokens, are encoded whole.
+        strange = ~fits[codes]
+        strange[edges[:-1]] = False
+        whole = np.add.reduceat(strange, edges[:-1]) > 0
+        for mark in self.special:
+            whole |= pc.match_substring(column, mark).to_numpy(zero_copy_only=False)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, int(fits.sum())], pa.int32()), words.filter(pa.array(fits))), pa.scalar(" ", pa.large_string()))[0].as_py()
+        ids = self.encoding.encode_to_numpy(" " + joined if joined else "", disallowed_special=()).astype("<u4")
+        places = np.flatnonzero(self.spaced[ids])
+        own = [self.encode(text) for text, apart in zip(firsts, whole) if not apart]
+        for k in np.flatnonzero(whole).tolist():
+            own.insert(k, self.encode(column[k].as_py()))
+        table = np.concatenate([ids, *own, np.array([end], "<u4")])
+        sizes = np.zeros(len(words) + len(own) + 1, np.int64)
+        sizes[: len(words)][fits] = np.diff(np.append(places, len(ids)))
+        sizes[len(words) : -1], sizes[-1] = [len(x) for x in own], 1
+        starts = np.cumsum(sizes) - sizes
+        codes[edges[:-1]] = len(words) + np.arange(len(own))
+        kept = ~np.repeat(whole, np.diff(edges))
+        kept[edges[:-1]] = True
+        counts = np.add.reduceat(kept, edges[:-1])
+        codes = np.insert(codes[kept], np.cumsum(counts), len(sizes) - 1)
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        found = table[np.arange(ends[-1]) + np.repeat(starts[codes] - ends + lengths, lengths)]
+        offsets = np.concatenate([[0], ends[np.cumsum(counts + 1) - 1]]) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(found)]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -84,15 +110,17 @@ def byte_encoder(file: bytes) -> ByteEncoder:
 
 def token_ids(docs: DataFrame, file: bytes) -> DataFrame:
     """`doc_id` and `ids`, the token ids of each document and the end token as little-endian 32-bit integers."""
-    end = np.array([END], "<u4").tobytes()
-
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = byte_encoder(file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [own.encode(text) + end for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < batch.num_rows:
+                before = sizes[at - 1] if at else 0
+                n = max(1, int(np.searchsorted(sizes, before + ENCODED_BYTES, "right")) - at)
+                part = batch.slice(at, n)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), own.encoded(part.column("text"), END)], ["doc_id", "ids"])
+                at += n
 
     return texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
@@ -103,11 +131,13 @@ def term_weights(tokens: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_encoder.cache_clear()  # the ids are stored, so this worker can free what it remembers
         seen, n = np.zeros(size + 1, np.int64), 0
+        last = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                here = np.zeros(size, bool)
-                here[np.frombuffer(ids.as_buffer(), "<u4")] = True
-                seen[:size] += here
+                own = np.frombuffer(ids.as_buffer(), "<u4")
+                places = np.arange(len(own))
+                last[own] = places
+                seen[own[last[own] == places]] += 1  # each term once
                 n += 1
         seen[size] = n
         used = np.flatnonzero(seen)
@@ -157,12 +187,9 @@ class PieceIndex:
         self.scores = np.zeros(len(pieces), np.float32)
 
     def neighbours(self, piece: int, free: np.ndarray) -> np.ndarray:
-        """The `free` pieces that share a telling term with `piece`, the best first."""
+        """The `free` pieces that share a term with `piece`, the best first."""
         start, end = self.rows[piece : piece + 2]
-        terms = self.terms[start:end]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.weights[start:end], -QUERY_TERMS)[-QUERY_TERMS:]]
-        for term in terms.tolist():
+        for term in self.terms[start:end].tolist():
             at = slice(self.starts[term], self.starts[term + 1])
             self.scores[self.lists[at]] += self.list_weights[at]
         found = np.flatnonzero((self.scores > 0) & free)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -76,8 +77,12 @@ def test_long_words_merge_like_short_ones(monkeypatch):
 def test_byte_level_ids_are_those_of_the_library():
     library = Tokenizer.from_file(folder(packing.VOCABULARY))
     own = packing.ByteEncoder(encoding.vocabulary(packing.VOCABULARY))
-    for text in hard_texts():
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    draw = random.Random(8)
+    parts = ["a", " ", "  ", "\n", "b1", "'s", "é", "<|endoftext|>", "中", "\x1c", "\x85", "!"]
+    mixed = ["".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(500)]
+    for texts in (hard_texts(), mixed, [""], ["a b"]):
+        for text, ids in zip(texts, own.encoded(pa.array(texts), packing.END), strict=True):
+            assert np.frombuffer(ids.as_py(), "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, packing.END], text
 
 
 @pytest.mark.parametrize("shards", ["one", "many"])
