@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """`id` and `component`, the smallest id it is joined to, for every id in a link but the smallest ones.
 
     `links` has two id columns. Each pass moves every link towards the smallest neighbour and
-    writes the links, so the number of passes grows with the logarithm of the longest chain, and
-    no vertex's neighbours are ever gathered in one place. Links of an id to itself count for nothing.
+    writes the links, so the number of passes grows with the logarithm of the longest chain. The neighbours of a vertex are joined
+    with its smallest one row by row, so adaptive execution can split a vertex that has very many. Links of an id to itself count for nothing.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()

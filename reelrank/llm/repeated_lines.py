@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
-from reelrank.llm.tables import documents, stored, texts
+from reelrank.llm.tables import documents, quoted, stored, texts
 
 MIN_WORDS = 50
 _DOC = ["doc_id", "version"]
 _PLACE = [*_DOC, "line"]
+_CUT = "text_without_copied_lines"
 
 
 def _shortest_runs(sums: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +123,8 @@ def _without(text: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("removed_lines", pa.int64())]))
 
 
-def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` with copied passages cut out of `text`, and a new column `removed_lines`.
+def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, counted: str = "removed_lines") -> DataFrame:
+    """`docs` with copied passages cut out of `text`, and the number of lines that went in a new column named by `counted`.
 
     All other columns and all rows stay; null texts stay null, and a text of which nothing is left is empty. Rows without an
     id stay as they are. Rows that share an id and a text count as one document, of which each row loses the same lines; rows
@@ -133,9 +134,9 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     same = (F.col("docs.doc_id") == F.col("runs.doc_id")) & (F.xxhash64(F.coalesce("docs.text", F.lit(""))) == F.col("runs.version"))
     # Copied runs grow with the corpus, so they are never broadcast, however few a small corpus has.
     joined = docs.alias("docs").join(runs.hint("merge"), same, "left")
-    others = [F.col(f"docs.`{name}`") for name in docs.columns if name not in ("text", "removed_lines")]
-    cut = joined.select(*others, _without(F.col("docs.text"), F.col("runs.runs")).alias("cut"))
-    return cut.select(*[F.col("cut.text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name != "removed_lines"], "cut.removed_lines")
+    cut = joined.withColumn(_CUT, _without(F.col("docs.text"), F.col("runs.runs")))
+    kept = [F.col(f"{_CUT}.text") if name == "text" else F.col("docs." + quoted(name)).alias(name) for name in docs.columns if name != counted]
+    return cut.select(*kept, F.col(f"{_CUT}.removed_lines").alias(counted))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever signs it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write `df` below the session's shared checkpoint folder and read it back.
 

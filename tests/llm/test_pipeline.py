@@ -25,3 +25,14 @@ def test_no_documents_pass_through_all_stages(spark, medium_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, medium_dir), "test-stage")
     assert docs.count() == 0
+
+
+def test_columns_of_any_name_pass_and_repeated_rows_share_their_fate(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").limit(150)
+    named = docs.withColumnsRenamed({"source": "a.`b", "n_chars": "removed_lines"}).withColumn("runs", docs.doc_id)
+    kept = named.union(named)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stored(stage(spark, kept, medium_dir), "test-stage")
+        assert kept.columns == named.columns
+        assert {row["count"] for row in kept.groupBy("doc_id").count().collect()} == {2}
+    assert kept.where("removed_lines is null or runs != doc_id").isEmpty()
