@@ -10,17 +10,21 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from reelrank.llm.merging import Remembered, merged
 from reelrank.llm.tables import documents, texts
@@ -34,6 +38,12 @@ BLOCK_CHARACTERS = 4_000_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+@lru_cache(maxsize=1)
+def unassigned() -> np.ndarray:
+    """Whether Python's Unicode tables lack each character. Other libraries may know those, each in its own way."""
+    return np.array([unicodedata.category(chr(k)) == "Cn" for k in range(sys.maxunicode + 1)])
+
+
 def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,7 +65,12 @@ class WordEncoder:
         self.names = {i: token for token, i in (self.ids | self.special).items()}
         self.letters = byte_letters()
         steps = {step["type"]: step for step in settings["pre_tokenizer"]["pretokenizers"]}
-        self.words = regex.compile(steps["Split"]["pattern"]["Regex"])
+        pattern = steps["Split"]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        # Only for characters that are newer than Python's tables.
+        self.newer = unassigned()
+        self.fold_newer = Tokenizer.from_str(file.decode()).normalizer.normalize_str
+        self.split_newer = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known = Remembered(self._word, REMEMBERED)
         self.chunks = Remembered(self._chunk, REMEMBERED)
@@ -69,13 +84,18 @@ class WordEncoder:
 
     def _chunk(self, chunk: str) -> tuple[str, str]:
         """The same for text without white space, which may hold several words."""
-        words = self.words.findall(chunk)
+        words = [word for word, _ in self.split_newer(chunk)] if self._has_newer(chunk) else self.words.findall(chunk)
         if len(words) == 1:
             return self.known[words[0]]
         found = [self.known[word] for word in words]
         return " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
 
+    def _has_newer(self, text: str) -> bool:
+        return not text.isascii() and bool(self.newer[np.frombuffer(text.encode("utf-32-le"), "<u4")].any())
+
     def _folded(self, text: str) -> str:
+        if self._has_newer(text):
+            return self.fold_newer(text)
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
         # Letters change case one by one here, so a last sigma is like any other.

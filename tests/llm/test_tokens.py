@@ -65,6 +65,17 @@ def test_encoding_and_decoding_are_those_of_the_library(odd_docs, known, monkeyp
         assert row.decoded_sha256 == sha256(whole[row.doc_id].decoded.encode()).hexdigest()
 
 
+def test_characters_of_any_unicode_version_are_encoded_as_by_the_library():
+    library = Tokenizer.from_file(folder(encoding.VOCABULARY))
+    own = encoding.WordEncoder(encoding.vocabulary(encoding.VOCABULARY))
+    draw = random.Random(4)
+    newer = np.flatnonzero(encoding.unassigned()).tolist()
+    texts = ["a\u0558b", "\u1c89\u1c8a 1"] + ["".join(chr(draw.choice([32, 97, 233, 0x3A3, draw.choice(newer), draw.randrange(0xD800)])) for _ in range(12)) for _ in range(3000)]
+    for text, found in zip(texts, own.encode_all(texts), strict=True):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert found == own.encode(text) == (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)), ascii(text)
+
+
 def test_long_words_merge_like_short_ones(monkeypatch):
     ranks = {("a", "b"): 1, ("b", "a"): 0, ("ba", "ba"): 2, ("a", "ba"): 3}
     draw = random.Random(1)
