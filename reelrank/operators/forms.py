@@ -118,52 +118,48 @@ def new_form_ratings(ratings: DataFrame, entered: DataFrame) -> DataFrame:
     return entered.join(known, [entered[name].eqNullSafe(known[name]) for name in names], "left_anti")
 
 
-def ratings_latest_upsert(ratings: DataFrame, parsed: DataFrame, forms: DataFrame) -> DataFrame:
-    """One current rating per (userID, movieID) over valid logged rows and accepted form rows.
-
-    Form rows beat logged rows; among form rows the latest ``submitted_at``
-    wins, then the higher form_id, then the higher pair_index; among logged
-    rows the greatest timestamp (NULL lowest), then the higher rating.
-    """
-    logged = valid(ratings)
-    logged = logged.select(
-        "userID",
-        "movieID",
-        "rating",
+def _entries(rows: DataFrame, source: int, submitted: str, form_id: str, pair_index: str) -> DataFrame:
+    entry = F.struct(
+        F.lit(source).alias("source"),
+        F.expr(submitted).cast(T.LongType()).alias("submitted"),
+        F.expr(form_id).cast(T.LongType()).alias("form_id"),
+        F.expr(pair_index).cast(T.IntegerType()).alias("pair_index"),
         "timestamp",
-        F.struct(
-            F.lit(0).alias("src"),
-            F.lit(None).cast(T.LongType()).alias("submitted"),
-            F.lit(None).cast(T.LongType()).alias("form_id"),
-            F.lit(None).cast(T.IntegerType()).alias("pair_index"),
-            F.col("timestamp").isNotNull().alias("timed"),
-            F.col("timestamp").alias("ts"),
-            F.col("rating").alias("r"),
-        ).alias("priority"),
-    )
-    submitted = unique_forms(forms).select("form_id", F.unix_micros("submitted_at").alias("submitted"))
-    from_forms = accepted_with_keys(parsed).join(submitted, "form_id").select(
-        "userID",
-        "movieID",
         "rating",
-        "timestamp",
-        F.struct(
-            F.lit(1).alias("src"),
-            F.col("submitted"),
-            F.col("form_id"),
-            F.col("pair_index"),
-            F.lit(True).alias("timed"),
-            F.col("timestamp").alias("ts"),
-            F.col("rating").alias("r"),
-        ).alias("priority"),
-    )
-    winner = F.max_by(F.struct("rating", "timestamp"), F.col("priority"))
-    return (
-        logged.unionByName(from_forms)
-        .groupBy("userID", "movieID")
-        .agg(winner.alias("w"))
-        .select("userID", "movieID", "w.rating", "w.timestamp")
     )
+    return rows.select("userID", "movieID", entry.alias("entry"))
+
+
+def logged_entries(ratings: DataFrame) -> DataFrame:
+    """``userID, movieID, entry`` of valid logged rows; the greatest entry of a pair is its current rating.
+
+    The greatest timestamp wins (NULL lowest), then the higher rating.
+    """
+    return _entries(valid(ratings), 0, "null", "null", "null")
+
+
+def form_entries(parsed: DataFrame, forms: DataFrame) -> DataFrame:
+    """``userID, movieID, entry`` of accepted form rows, which are greater than all logged ones.
+
+    The latest ``submitted_at`` wins, then the higher form_id, then the higher pair_index.
+    """
+    submitted = unique_forms(forms).select("form_id", F.unix_micros("submitted_at").alias("submitted"))
+    return _entries(accepted_with_keys(parsed).join(submitted, "form_id"), 1, "submitted", "form_id", "pair_index")
+
+
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The greatest entry of each (userID, movieID)."""
+    return entries.groupBy("userID", "movieID").agg(F.max("entry").alias("entry"))
+
+
+def entry_ratings(entries: DataFrame) -> DataFrame:
+    """Entries as rating rows."""
+    return entries.select("userID", "movieID", "entry.rating", "entry.timestamp")
+
+
+def ratings_latest_upsert(ratings: DataFrame, parsed: DataFrame, forms: DataFrame) -> DataFrame:
+    """One current rating per (userID, movieID) over valid logged rows and accepted form rows."""
+    return entry_ratings(latest_entries(logged_entries(ratings).unionByName(form_entries(parsed, forms))))
 
 
 def accepted_with_keys(parsed: DataFrame) -> DataFrame:

@@ -15,15 +15,19 @@ from reelrank.operators import forms, ratings
 from reelrank.schemas import FORM_TIMESTAMP, MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelrank.session import fresh_dir, store_root
 from reelrank.sources import csv_lines, ingest, tables
-from reelrank.sources.versions import VersionStore, count_changes
+from reelrank.sources.versions import BUCKET, VersionStore, count_changes
 
 TRAINING_TABLE = "training"
 QUARANTINE_TABLE = "quarantine"
 REJECTED_PAIRS_TABLE = "rejected_pairs"
 NEW_USERS_TABLE = "new_users"
 CURRENT_RATINGS_TABLE = "current_ratings"
+CURRENT_ENTRIES_TABLE = "current_entries"
 REFUSED_FILES_TABLE = "refused_files"
 
+#: Rows that a bucket of the current ratings holds at most when the table is first written: some 50 MB.
+BUCKET_ROWS = 5_000_000
+
 
 def new_store(spark: SparkSession, name: str) -> VersionStore:
     return VersionStore(spark, fresh_dir(spark, name))
@@ -154,6 +158,30 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CURRENT_RATINGS_TABLE, store.write(merged, CURRENT_RATINGS_TABLE))
 
 
+def upsert_entries(store: VersionStore, entries: DataFrame, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Merge rating entries into the store's current ratings, one for each user and movie; return the new version.
+
+    Users are dealt into buckets, of up to about ``bucket_rows`` rows when the table is first written. Later calls read and write only
+    the buckets of the users in ``entries``. In whatever order or however often entries come, the result is the same.
+    """
+    latest = store.latest(CURRENT_ENTRIES_TABLE)
+    buckets = -(-entries.count() // bucket_rows) or 1 if latest is None else store.meta(CURRENT_ENTRIES_TABLE, latest)["dealt"]
+    bucket = F.pmod(F.xxhash64("userID"), F.lit(buckets)).cast("int")
+    touched = [*range(buckets)]
+    if latest is not None:
+        touched = sorted(row[0] for row in entries.select(bucket).distinct().collect())
+        entries = store.read_buckets(CURRENT_ENTRIES_TABLE, latest, touched).unionByName(entries)
+    return store.replace_buckets(forms.latest_entries(entries).withColumn(BUCKET, bucket), CURRENT_ENTRIES_TABLE, touched, {"dealt": buckets})
+
+
+def ratings_bucket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current rating per user and movie, kept in buckets of users: the logged ratings first, then the forms, which rewrite only their users' buckets."""
+    store, raw_forms = new_store(spark, "ratings-buckets"), tables.forms(spark, data_dir)
+    upsert_entries(store, forms.logged_entries(tables.ratings(spark, data_dir)))
+    merged = upsert_entries(store, forms.form_entries(forms.form_ratings_parse(raw_forms), raw_forms))
+    return forms.entry_ratings(store.read(CURRENT_ENTRIES_TABLE, merged))
+
+
 def dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write movies and ratings as CSV files that the ingest reads back; return ``dataset`` and ``record``, the text of each row.
 

@@ -13,6 +13,9 @@ A version need not hold its whole table. Small additions are versions of their o
 earlier folders that belong to the table as well (``parts``). ``compact`` merges such parts into one version with
 few files. The folders it replaces stay where they are, since jobs may still read them.
 
+A table can also be kept in buckets, numbered from 0. Its versions share all buckets that they have in common, so a change
+to few buckets writes only these anew (``replace_buckets``), and the marker tells which version each one was written by.
+
 The root must be storage every executor can reach; ``session.store_root``
 takes it from ``spark.checkpoint.dir``.
 """
@@ -25,6 +28,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.sources import fs
 
@@ -32,6 +36,7 @@ MARKER = "_COMMITTED"
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 VERSION = "version"
 PARTS = "parts"
+BUCKET, BUCKETS = "bucket", "buckets"
 #: Size that merged files aim at.
 FILE_BYTES = 256 << 20
 
@@ -130,18 +135,56 @@ class VersionStore:
         """Versions whose folders together make up ``version`` of ``table``."""
         return self.meta(table, version).get(PARTS, [version])
 
+    def folders(self, table: str, version: int) -> list[str]:
+        """The folders whose files make up a version."""
+        buckets = self.meta(table, version).get(BUCKETS)
+        if buckets is None:
+            return [self.path(table, part) for part in self.parts(table, version)]
+        return [f"{self.path(table, writer)}/{BUCKET}={bucket}" for bucket, writer in buckets.items()]
+
     def files(self, table: str, version: int) -> int:
         """Number of data files behind a version."""
-        return sum(fs.size(self.spark, self.path(table, part))[0] for part in self.parts(table, version))
+        return sum(fs.size(self.spark, folder)[0] for folder in self.folders(table, version))
+
+    def replace_buckets(self, df: DataFrame, table: str, replaced: list[int], meta: dict | None = None) -> int:
+        """A new version of ``table`` in which the rows of ``df`` take the place of those in the buckets ``replaced``.
+
+        Column ``bucket`` of ``df`` holds one of these numbers; it isn't a column of the table. Only these buckets are written, each
+        by one task. One that ``df`` has no rows for is empty from then on.
+        """
+        latest, version = self.latest(table), self._next_number(table)
+        buckets = {} if latest is None else dict(self.meta(table, latest)[BUCKETS])
+        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path(table, version))
+        for bucket in map(str, replaced):
+            buckets.pop(bucket, None)
+        prefix = f"{BUCKET}="
+        written = [name.removeprefix(prefix) for name in fs.list_dirs(self.spark, self.path(table, version)) if name.startswith(prefix)]
+        if not set(written) <= set(map(str, replaced)):
+            raise ValueError(f"rows of {table!r} are in buckets that are not to be replaced: {sorted(set(written) - set(map(str, replaced)))[:5]}")
+        schema = df.drop(BUCKET).schema.json()
+        self._commit(table, version, {**(meta or {}), BUCKETS: buckets | dict.fromkeys(written, version), "schema": schema})
+        return version
+
+    def read_buckets(self, table: str, version: int, wanted: list[int] | None = None) -> DataFrame:
+        """The rows in the buckets ``wanted`` of a version, by default in all of them."""
+        meta = self.meta(table, version)
+        own = meta[BUCKETS] if wanted is None else {str(k): meta[BUCKETS][str(k)] for k in wanted if str(k) in meta[BUCKETS]}
+        schema = T.StructType.fromJson(json.loads(meta["schema"]))
+        if not own:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path(table, writer)}/{BUCKET}={bucket}" for bucket, writer in own.items()])
 
     def compact(self, table: str, file_bytes: int = FILE_BYTES) -> int:
         """Merge the parts of the newest version into a new one with files of about ``file_bytes``; return its number.
 
-        Its marker keeps the metadata and adds the number of files before and after. One that is a single part already stays.
+        Its marker keeps the metadata and adds the number of files before and after. One that is a single part already stays,
+        and so does one in buckets, each of which is a file of its own.
         """
         latest = self.latest(table)
         if latest is None:
             raise FileNotFoundError(f"no complete version of {table!r} under {self.root}")
+        if BUCKETS in self.meta(table, latest):
+            return latest
         parts = self.parts(table, latest)
         sizes = [fs.size(self.spark, self.path(table, part)) for part in parts]
         before, wanted = sum(n for n, _ in sizes), -(-sum(size for _, size in sizes) // file_bytes)
@@ -160,14 +203,15 @@ class VersionStore:
 
         NULL equals NULL and NaN equals NaN. Folders that both versions share are not read.
         """
-        before, after = self.parts(table, old), self.parts(table, new)
+        before, after = self.folders(table, old), self.folders(table, new)
         schema = self.read(table, new).schema
-        sides = [[self.path(table, part) for part in own if part not in other] for own, other in ((before, after), (after, before))]
+        sides = [[folder for folder in own if folder not in other] for own, other in ((before, {*after}), (after, {*before}))]
         return count_changes(*[self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema) for paths in sides])
 
     def drop(self, table: str, version: int) -> None:
         """Delete a version that this object wrote itself and that no other one builds on."""
-        if (table, version) not in self._written or any(version in self.parts(table, other) for other in self.versions(table) if other != version):
+        others = [folder for other in self.versions(table) if other != version for folder in self.folders(table, other)]
+        if (table, version) not in self._written or any(f"{folder}/".startswith(f"{self.path(table, version)}/") for folder in others):
             raise ValueError(f"version {version} of {table!r} is still needed or was written by another job")
         fs.delete(self.spark, self.path(table, version))
         self._markers.pop((table, version), None)
@@ -189,6 +233,8 @@ class VersionStore:
             version = self.latest(table)
         if version is None:
             raise FileNotFoundError(f"no complete version of {table!r} under {self.root}")
+        if BUCKETS in self.meta(table, version):
+            return self.read_buckets(table, version)
         parts = self.parts(table, version)
         if parts == [version]:
             return self.spark.read.parquet(self.path(table, version))

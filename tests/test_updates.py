@@ -44,6 +44,46 @@ def test_merging_small_versions_changes_no_row(spark, small_dir):
     assert half.count() < typed.count() and store.compact("t") == merged
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_users(spark, small_dir):
+    raw, logged, table = tables.forms(spark, small_dir), tables.ratings(spark, small_dir), storage.CURRENT_ENTRIES_TABLE
+    parsed = forms.form_ratings_parse(raw)
+    entries = forms.form_entries(parsed, raw)
+    users = [row.userID for row in entries.select("userID").distinct().orderBy("userID").limit(3).collect()]
+    few = entries["userID"].isin(users)
+    store = storage.new_store(spark, "test-buckets")
+    first = storage.upsert_entries(store, forms.logged_entries(logged), bucket_rows=500)
+    second = storage.upsert_entries(store, entries.where(few))
+    before, after = ({*store.folders(table, version)} for version in (first, second))
+    assert len(before) > 8 and 1 <= len(after - before) <= 3 and store.files(table, second) == len(after)
+    assert all(folder.startswith(store.path(table, second)) for folder in after - before)
+    changed = store.changes(table, first, second)
+    assert {row.userID for row in changed.select("userID").distinct().collect()} <= {*users}
+
+    third = storage.upsert_entries(store, entries.where(~few | few.isNull()))
+    wanted = as_multiset(forms.ratings_latest_upsert(logged, parsed, raw).collect())
+    assert as_multiset(forms.entry_ratings(store.read(table, third)).collect()) == wanted
+    # The same forms again, and the log after the forms, change nothing; earlier versions stay readable.
+    again = storage.upsert_entries(store, entries)
+    late = storage.upsert_entries(store, forms.logged_entries(logged))
+    assert store.changes(table, third, again).isEmpty() and store.changes(table, third, late).isEmpty()
+    assert store.read(table, first).count() == ratings.valid(logged).select("userID", "movieID").distinct().count()
+    assert store.compact(table) == late
+    with pytest.raises(ValueError):
+        store.drop(table, first)  # later versions share its buckets
+
+
+def test_replaced_buckets_can_become_empty(spark):
+    store = storage.new_store(spark, "test-empty-buckets")
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 2)], "a int, bucket int")
+    store.replace_buckets(rows, "t", [0, 1, 2])
+    store.replace_buckets(rows.where("a = 2"), "t", [1, 2])
+    assert sorted(row.a for row in store.read("t").collect()) == [1, 2]
+    store.replace_buckets(rows.limit(0), "t", [0, 1])
+    assert store.read("t").isEmpty() and store.read("t").columns == ["a"]
+    with pytest.raises(ValueError):
+        store.replace_buckets(rows, "t", [0])
+
+
 def test_changes_count_repeats_nulls_and_nans(spark):
     schema = "a int, b float"
     old = spark.createDataFrame([(1, 1.0)] * 3 + [(2, None), (None, float("nan")), (3, 3.0)], schema)
