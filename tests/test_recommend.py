@@ -69,6 +69,34 @@ def test_top_k_over_several_movie_blocks(spark, monkeypatch):
     assert got == brute_force(users, items, 5)
 
 
+def test_top_k_scores_few_of_the_pairs_and_misses_none(monkeypatch):
+    rng = np.random.default_rng(19)
+    items = rng.uniform(-1.5, 1.5, (20000, 4)).astype(np.float32)
+    items = items[np.lexsort(np.floor(items).T)]
+    users = rng.uniform(-1.5, 1.5, (3000, 4))
+    users[0] = 0
+    ids = rng.permutation(len(items))
+    scored, select = [], topk.select_top
+    monkeypatch.setattr(topk, "select_top", lambda scores, k: scored.append(scores.size) or select(scores, k))
+    rated = np.argsort(-(users[1] @ items.T))[:3]
+    starts = np.minimum(np.maximum(np.arange(len(users) + 1) - 1, 0), 1) * 3
+    movies, _ = topk.Catalogue(ids, items).best(users, 5, ids[rated], starts)
+    assert sum(scored) < len(users) * len(items) / 4
+    for u in range(0, 200):
+        scores = (users[u] @ items.T.astype(np.float64)).astype(np.float32)
+        if u == 1:
+            scores[rated] = -np.inf
+        assert movies[u].tolist() == ids[np.lexsort((ids, -scores))[:5]].tolist()
+
+
+def test_top_k_merges_pieces_of_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(topk, "PIECE_ROWS", 20)
+    rng = np.random.default_rng(23)
+    users, items = factor_rows(rng, 30, 1), factor_rows(rng, 50, 500)
+    got = as_lists(topk.recommend(spark.createDataFrame(users, FACTOR_SCHEMA), spark.createDataFrame(items, FACTOR_SCHEMA)))
+    assert got == brute_force(users, items, 5)
+
+
 def test_rated_movies_are_left_out_and_short_lists_allowed(spark):
     rng = np.random.default_rng(11)
     users = factor_rows(rng, 8, 1)
