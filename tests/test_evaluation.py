@@ -78,6 +78,14 @@ def test_tuning_chooses_the_least_error(spark, small_dir):
     assert [r.rmse for r in rows if r.chosen] == [min(r.rmse for r in rows)]
 
 
+def test_tuning_fits_delete_their_shuffle_files_on_the_way(spark, small_dir, monkeypatch):
+    made, estimator = [], evaluation.model.estimator
+    monkeypatch.setattr(evaluation.model, "estimator", lambda **settings: made.append(estimator(**settings)) or made[-1])
+    evaluation.tune_and_train(spark, small_dir)
+    assert len(made) == 5
+    assert all(fit.getCheckpointInterval() < fit.getMaxIter() for fit in made)
+
+
 def test_latest_movie_and_popular_list(spark):
     random = np.random.default_rng(5)
     rows = [(int(u), int(m), 3.0, None if t == 0 else -1 if t == 9 else int(t)) for u, m, t in zip(random.integers(0, 40, 600), random.zipf(1.4, 600) % 50, random.integers(0, 10, 600), strict=True)]
