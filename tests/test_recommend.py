@@ -92,7 +92,7 @@ def test_top_k_scores_few_of_the_pairs_and_misses_none(monkeypatch):
 def test_top_k_merges_pieces_of_the_catalogue(spark, monkeypatch):
     monkeypatch.setattr(topk, "PIECE_ROWS", 20)
     rng = np.random.default_rng(23)
-    users, items = factor_rows(rng, 30, 1), factor_rows(rng, 50, 500)
+    users, items = factor_rows(rng, 30, 1), factor_rows(rng, 50, -25)  # ids may be negative
     got = as_lists(topk.recommend(spark.createDataFrame(users, FACTOR_SCHEMA), spark.createDataFrame(items, FACTOR_SCHEMA)))
     assert got == brute_force(users, items, 5)
 
