@@ -46,9 +46,10 @@ USERS_AT_ONCE = 65_536
 SEEN_AT_ONCE = 8_000_000
 # Movies with one box around their vectors.
 BOX = 32
-# A group is scored as it is once it has few users or few boxes of movies left.
+# A group is scored as it is once it has few users, few boxes of movies left, or so few pairs of both that splitting it takes longer.
 GROUP_USERS = 16
 GROUP_BOXES = 8
+GROUP_PAIRS = 8192
 # Scores held at once.
 SCORES_AT_ONCE = 2_000_000
 # Room for rounding in the bounds, as a part of the longest movie vector: scores that round to the same FLOAT are ties.
@@ -165,7 +166,7 @@ class Catalogue:
                 least = vectors @ centre - np.abs(vectors) @ reach
                 bar = np.partition(least, -wanted)[-wanted] - self.slack
                 boxes = boxes[most >= bar]
-            if len(group) > GROUP_USERS and len(boxes) > GROUP_BOXES:
+            if len(group) > GROUP_USERS and len(boxes) > GROUP_BOXES and len(group) * len(boxes) > GROUP_PAIRS:
                 cut = len(group) // 2
                 order = np.argpartition(directions[group, np.argmax(reach)], cut)
                 groups += [(group[order[:cut]], boxes), (group[order[cut:]], boxes)]

@@ -69,6 +69,18 @@ def test_top_k_over_several_movie_blocks(spark, monkeypatch):
     assert got == brute_force(users, items, 5)
 
 
+def test_top_k_scores_users_in_groups_worth_their_overhead(monkeypatch):
+    rng = np.random.default_rng(23)
+    items = rng.uniform(-1.5, 1.5, (5000, 4)).astype(np.float32)
+    users = rng.uniform(-1.5, 1.5, (4096, 4))
+    groups, select = [], topk.select_top
+    monkeypatch.setattr(topk, "select_top", lambda scores, k: groups.append(len(scores)) or select(scores, k))
+    movies, _ = topk.Catalogue(np.arange(5000), items).best(users, 5, np.zeros(0, dtype=np.int64), np.zeros(len(users) + 1, dtype=np.int64))
+    assert sum(groups) == len(users) and len(groups) <= len(users) // 32
+    exact = (users @ items.astype(np.float64).T).astype(np.float32)
+    assert np.array_equal(movies, np.argsort(-exact, axis=1, kind="stable")[:, :5])
+
+
 def test_top_k_scores_few_of_the_pairs_and_misses_none(monkeypatch):
     rng = np.random.default_rng(19)
     items = rng.uniform(-1.5, 1.5, (20000, 4)).astype(np.float32)
