@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators.catalog import movie_genres, movie_titles
+from reelrank.operators.sizing import partitions_for
 from reelrank.operators.sketches import approx_distinct
 from reelrank.schemas import FORM_TIMESTAMP
 
@@ -275,11 +276,13 @@ def repeated_ratings(ratings: DataFrame) -> DataFrame:
     equal to NaN, as ``distinct`` does.
     """
     keyed = ratings.where(F.col("userID").isNotNull() & F.col("movieID").isNotNull())
-    # Copies collapse first, so a pair logged very often stays small; after that, one shuffle serves both counts.
+    # Copies collapse first, so a pair logged very often stays small; after that, one shuffle serves both counts. Most pairs
+    # have a single row, so nearly every row is a group of its own, and the partitions must grow in number with the rows.
+    parts = partitions_for(ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism)
     per_value = (
         keyed.groupBy("userID", "movieID", "rating", "timestamp")
         .agg(F.count(F.lit(1)).alias("n"))
-        .repartition("userID", "movieID")
+        .repartition(parts, "userID", "movieID")
     )
     good = F.col("rating").isNotNull() & ~F.isnan("rating")
     return (

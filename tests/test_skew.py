@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelrank.operators import ratings
+from reelrank.operators import ratings, sizing
 from reelrank.schemas import RATINGS_SCHEMA
 
 HOT_MOVIE = 7
@@ -99,3 +99,9 @@ def test_repeated_pairs_on_a_hot_movie(spark, skewed_rows):
         for r in ratings.repeated_ratings(df).collect()
     }
     assert got == want
+
+
+def test_repeated_pairs_use_more_partitions_for_more_rows(spark, skewed_rows, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    df = spark.createDataFrame(skewed_rows, RATINGS_SCHEMA)
+    assert ratings.repeated_ratings(df).rdd.getNumPartitions() >= len(skewed_rows) / 100
