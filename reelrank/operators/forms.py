@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from reelrank.functions.parsing import parse_movie_id, parse_rating
 from reelrank.functions.times import utc_day
 from reelrank.operators.ratings import valid
+from reelrank.operators.sizing import MAX_BROADCAST_ROWS, row_count_at_most
 from reelrank.schemas import FORM_TIMESTAMP, RATINGS_SCHEMA
 
 ACCEPTED = "accepted"
@@ -152,6 +153,19 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("userID", "movieID").agg(F.max("entry").alias("entry"))
 
 
+def merged_entries(current: DataFrame, entries: DataFrame) -> DataFrame:
+    """The greatest entry of each (userID, movieID) over both tables; ``current`` has one for each already.
+
+    Only rows of the users in ``entries`` are compared. Unless these are very many, the other rows of ``current`` are not shuffled.
+    """
+    users = entries.select(F.col("userID").alias("user")).distinct()
+    if row_count_at_most(users, MAX_BROADCAST_ROWS) > MAX_BROADCAST_ROWS:
+        return latest_entries(current.unionByName(entries))
+    own = F.col("userID").eqNullSafe(F.col("user"))
+    others, theirs = (current.join(F.broadcast(users), own, how) for how in ("left_anti", "left_semi"))
+    return others.unionByName(latest_entries(theirs.unionByName(entries)))
+
+
 def entry_ratings(entries: DataFrame) -> DataFrame:
     """Entries as rating rows."""
     return entries.select("userID", "movieID", "entry.rating", "entry.timestamp")

@@ -167,11 +167,12 @@ def upsert_entries(store: VersionStore, entries: DataFrame, bucket_rows: int = B
     latest = store.latest(CURRENT_ENTRIES_TABLE)
     buckets = -(-entries.count() // bucket_rows) or 1 if latest is None else store.meta(CURRENT_ENTRIES_TABLE, latest)["dealt"]
     bucket = F.pmod(F.xxhash64("userID"), F.lit(buckets)).cast("int")
-    touched = [*range(buckets)]
-    if latest is not None:
+    if latest is None:
+        touched, merged = [*range(buckets)], forms.latest_entries(entries)
+    else:
         touched = sorted(row[0] for row in entries.select(bucket).distinct().collect())
-        entries = store.read_buckets(CURRENT_ENTRIES_TABLE, latest, touched).unionByName(entries)
-    return store.replace_buckets(forms.latest_entries(entries).withColumn(BUCKET, bucket), CURRENT_ENTRIES_TABLE, touched, {"dealt": buckets})
+        merged = forms.merged_entries(store.read_buckets(CURRENT_ENTRIES_TABLE, latest, touched), entries)
+    return store.replace_buckets(merged.withColumn(BUCKET, bucket), CURRENT_ENTRIES_TABLE, touched, {"dealt": buckets})
 
 
 def ratings_bucket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

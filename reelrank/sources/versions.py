@@ -150,11 +150,12 @@ class VersionStore:
         """A new version of ``table`` in which the rows of ``df`` take the place of those in the buckets ``replaced``.
 
         Column ``bucket`` of ``df`` holds one of these numbers; it isn't a column of the table. Only these buckets are written, each
-        by one task. One that ``df`` has no rows for is empty from then on.
+        by a task of its own. One that ``df`` has no rows for is empty from then on.
         """
         latest, version = self.latest(table), self._next_number(table)
         buckets = {} if latest is None else dict(self.meta(table, latest)[BUCKETS])
-        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path(table, version))
+        # By hash, a task would get several buckets while others get none.
+        df.repartitionById(max(replaced, default=0) + 1, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path(table, version))
         for bucket in map(str, replaced):
             buckets.pop(bucket, None)
         prefix = f"{BUCKET}="

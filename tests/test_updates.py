@@ -72,6 +72,32 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_users(spark, small_dir):
         store.drop(table, first)  # later versions share its buckets
 
 
+def test_an_upsert_shuffles_only_the_rows_of_its_users(spark, monkeypatch):
+    def entries(rows):
+        return forms.logged_entries(spark.createDataFrame(rows, "userID int, movieID int, rating float, timestamp int"))
+
+    store, table = storage.new_store(spark, "test-few-users"), storage.CURRENT_ENTRIES_TABLE
+    storage.upsert_entries(store, entries([(user, movie, 3.0, 10) for user in range(300) for movie in range(3)]), bucket_rows=100)
+    grouped, latest = [], forms.latest_entries
+    monkeypatch.setattr(forms, "latest_entries", lambda rows: grouped.append(rows.count()) or latest(rows))
+    newer = entries([(7, 1, 5.0, 11), (7, 1, 4.0, 11), (7, 2, 1.0, 9), (8, 9, 2.0, None), (900, 1, 1.0, 1)])
+    merged = storage.upsert_entries(store, newer)
+    assert grouped == [3 + 3 + 5]
+    found = {(row.userID, row.movieID): row.rating for row in forms.entry_ratings(store.read(table, merged)).collect()}
+    assert found == {(user, movie): 3.0 for user in range(300) for movie in range(3)} | {(7, 1): 5.0, (8, 9): 2.0, (900, 1): 1.0}
+    # With very many users all rows are compared, to the same end.
+    monkeypatch.setattr(forms, "MAX_BROADCAST_ROWS", 1)
+    assert store.changes(table, merged, storage.upsert_entries(store, newer)).isEmpty() and grouped[1] > 100
+
+
+def test_each_bucket_is_written_by_a_task_of_its_own(spark):
+    store = storage.new_store(spark, "test-bucket-tasks")
+    rows = spark.range(4000).selectExpr("id", "cast(id % 40 as int) as bucket")
+    version = store.replace_buckets(rows, "t", [*range(40)])
+    # Files are named after the task that wrote them.
+    assert len({row[0] for row in store.read("t", version).selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)', 1)").distinct().collect()}) == 40
+
+
 def test_replaced_buckets_can_become_empty(spark):
     store = storage.new_store(spark, "test-empty-buckets")
     rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 2)], "a int, bucket int")
