@@ -108,3 +108,10 @@ def test_backtest_counts_users_once(spark, small_dir):
     row = evaluation.recommendation_backtest(spark, small_dir).first()
     assert row.n_users == evaluation.latest_movies(ratings.valid(tables.ratings(spark, small_dir))).count()
     assert 0 <= row.model_hits <= row.n_users and 0 <= row.popular_hits <= row.n_users
+
+
+def test_backtest_finds_the_known_pairs_once(spark, small_dir, monkeypatch):
+    plans, hits = [], evaluation.popular_hits
+    monkeypatch.setattr(evaluation, "popular_hits", lambda known, held: plans.append(known._jdf.queryExecution().toString()) or hits(known, held))
+    evaluation.recommendation_backtest(spark, small_dir)
+    assert len(plans) == 1 and "FileScan" in plans[0] and "Aggregate" not in plans[0]
