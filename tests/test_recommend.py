@@ -167,6 +167,14 @@ def test_onboarding_sample_follows_md5_order(spark):
     assert sorted(r.movieID for r in few) == [1, 2]
 
 
+def test_movies_are_hashed_together_as_one_by_one():
+    movies = np.array([0, -1, 7, 10, 999, 12345, 123456, 2**31 - 1, -(2**31)])
+    texts = onboarding.MovieTexts(movies)
+    for user in (1, 22, 333, 4444, 2**31 - 1, -(2**31)):
+        want = [int(onboarding.draw_key(42, user, m)[:8], 16) for m in movies.tolist()]
+        assert texts.leading(f"42:{user}:".encode()).tolist() == want
+
+
 def test_onboarding_sample_merges_several_movie_blocks(spark, monkeypatch):
     from reelrank.operators import blocks
 
