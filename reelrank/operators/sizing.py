ratings_version_changes: group few rows in each task

Symptom: ratings_version_changes spills while it makes the ratings a set and compares the two versions.
Evidence: with a heap of 1.3 GB and 10 million ratings it spilled 1052 MB. Each task grouped all rows of its files before the shuffle, though nearly every row is a group of its own.
Fix: rows are dealt by their columns first, to a number of tasks that grows with the stored size, and grouped only there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 826 s, shuffle 5.61 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.87 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 772 -> 303 MB; at 6 GB of input CPU 5923 -> 5486 s, shuffle 33.68 -> 35.49 GB, spill 30.22 -> 21.15 GB, read 28.91 -> 29.21 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 1443 -> 1040 MB; with hot keys, at 1 GB of input CPU 951 -> 975 s, shuffle 5.44 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 772 -> 236 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 # Rows that a task groups at once, with some hundred bytes of memory for each.
 TASK_ROWS = 1_000_000
+# Bytes of a rating in stored files, estimated low, so that a task rather gets too few rows than too many.
+STORED_ROW_BYTES = 5
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> int:

@@ -101,7 +101,9 @@ def append_ratings(dataset: ingest.Dataset, entered: DataFrame) -> tuple[ingest.
     """
     store, version = dataset.store, dataset.ratings_version
     if not store.meta(ingest.RATINGS_TABLE, version).get("distinct"):
-        version = store.write(dataset.ratings.distinct(), ingest.RATINGS_TABLE, {"distinct": True})
+        parts = store.grouping_tasks(store.folders(ingest.RATINGS_TABLE, version))
+        rows = dataset.ratings.repartition(parts, *RATINGS_SCHEMA.fieldNames())
+        version = store.write(rows.distinct(), ingest.RATINGS_TABLE, {"distinct": True})
     added = forms.new_form_ratings(store.read(ingest.RATINGS_TABLE, version), entered)
     version = store.append(added, ingest.RATINGS_TABLE, {"distinct": True})
     return ingest.at_version(dataset, version), added_rows(store, version)

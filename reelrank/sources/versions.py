@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.operators.sizing import STORED_ROW_BYTES, partitions_for
 from reelrank.sources import fs
 
 MARKER = "_COMMITTED"
@@ -41,11 +42,17 @@ BUCKET, BUCKETS = "bucket", "buckets"
 FILE_BYTES = 256 << 20
 
 
-def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows that stand more or less often in ``new`` than in ``old``, with ``change``, by how many times."""
+def count_changes(old: DataFrame, new: DataFrame, parts: int | None = None) -> DataFrame:
+    """Rows that stand more or less often in ``new`` than in ``old``, with ``change``, by how many times.
+
+    ``parts`` is the number of tasks that the rows are dealt to before they are counted. By default, Spark chooses.
+    """
     names = new.columns
     marked = [side.select(*names, F.lit(sign).cast("bigint").alias("change")) for side, sign in ((old, -1), (new, 1))]
-    return marked[0].unionByName(marked[1]).groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0")
+    rows = marked[0].unionByName(marked[1])
+    if parts is not None:
+        rows = rows.repartition(parts, *names)
+    return rows.groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 class VersionStore:
@@ -146,6 +153,14 @@ class VersionStore:
         """Number of data files behind a version."""
         return sum(fs.size(self.spark, folder)[0] for folder in self.folders(table, version))
 
+    def grouping_tasks(self, folders: list[str]) -> int:
+        """Number of tasks to deal the rows of ``folders`` to, so that each can group its share in memory.
+
+        Nearly every row is a group of its own, so tasks that read large files would hold too many groups if they combined them first.
+        """
+        size = sum(fs.size(self.spark, folder)[1] for folder in folders)
+        return partitions_for(size // STORED_ROW_BYTES, self.spark.sparkContext.defaultParallelism)
+
     def replace_buckets(self, df: DataFrame, table: str, replaced: list[int], meta: dict | None = None) -> int:
         """A new version of ``table`` in which the rows of ``df`` take the place of those in the buckets ``replaced``.
 
@@ -207,7 +222,9 @@ class VersionStore:
         before, after = self.folders(table, old), self.folders(table, new)
         schema = self.read(table, new).schema
         sides = [[folder for folder in own if folder not in other] for own, other in ((before, {*after}), (after, {*before}))]
-        return count_changes(*[self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema) for paths in sides])
+        rows = [self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema) for paths in sides]
+        # Most rows are in both versions and share a group.
+        return count_changes(*rows, parts=max(map(self.grouping_tasks, sides)))
 
     def drop(self, table: str, version: int) -> None:
         """Delete a version that this object wrote itself and that no other one builds on."""

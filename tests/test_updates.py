@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from comparing import as_multiset
-from reelrank.operators import forms, model, ratings
+from reelrank.operators import forms, model, ratings, sizing
 from reelrank.plans import storage, submissions
 from reelrank.plans.modeling import import_saved_model
 from reelrank.sources import tables
@@ -118,6 +118,29 @@ def test_changes_count_repeats_nulls_and_nans(spark):
     assert as_multiset(count_changes(new, old).selectExpr("a", "b", "-change").collect()) == as_multiset(count_changes(old, new).collect())
 
 
+def test_larger_versions_are_grouped_by_more_tasks(spark, small_dir, monkeypatch):
+    store, table = storage.new_store(spark, "test-grouping"), "ratings"
+    dataset = storage.open_dataset(spark, small_dir, store)
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    appended, _ = storage.append_forms(dataset, tables.forms(spark, small_dir))
+    distinct = store.parts(table, appended.ratings_version)[0]
+    assert store.files(table, distinct) > 8  # the session's number of shuffle partitions
+    changes = store.changes(table, dataset.ratings_version, appended.ratings_version)
+    assert changes.rdd.getNumPartitions() > 8
+    # Rows are dealt once, before any task groups them.
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert as_multiset(changes.collect()) == as_multiset(count_changes(dataset.ratings, appended.ratings).collect())
+
+
+def test_dealt_rows_count_as_equal_as_before(spark):
+    # Made up for the test: both zeros, NaN and NULL, and one row many times.
+    old = spark.createDataFrame([(1, 0.0), (1, -0.0), (2, float("nan")), (None, None)] + [(3, 1.0)] * 500, "a int, b float")
+    new = spark.createDataFrame([(1, -0.0), (2, float("nan")), (None, None), (None, None), (3, 1.0)], "a int, b float")
+    wanted = as_multiset([(1, 0.0, -1), (None, None, 1), (3, 1.0, -499)])
+    assert as_multiset(count_changes(old, new, parts=16).collect()) == as_multiset(count_changes(old, new).collect()) == wanted
+
+
 def test_touched_vectors_solve_their_normal_equations(spark, small_dir):
     store = storage.new_store(spark, "test-update")
     dataset = storage.open_dataset(spark, small_dir, store)
