@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import as_multiset
 from reelrank.operators import forms, model, ratings, sizing
@@ -216,3 +217,32 @@ def test_models_keep_the_version_of_their_ratings(spark, small_dir, monkeypatch)
     monkeypatch.setattr(model, "save", lambda store, fitted, origin=None, save=model.save: saved.append(fitted) or save(store, fitted, origin))
     modeling.model_store_and_load(spark, small_dir)
     assert saved[0].ratings_version == 1
+
+
+def test_an_update_reads_other_users_ratings_only_for_movies(spark, small_dir, monkeypatch):
+    read, solve = {}, model.touched_vectors
+    monkeypatch.setattr(model, "touched_vectors", lambda rows, added, key, *rest: read.update({key: rows.count()}) or solve(rows, added, key, *rest))
+    found = {(row.side, row.id): row.features for row in submissions.submit_and_update_model(spark, small_dir).collect()}
+    assert 0 < read["userID"] < read["movieID"] / 2
+    # The same vectors as from all ratings.
+    dataset = storage.open_dataset(spark, small_dir, storage.new_store(spark, "test-all-ratings"))
+    current = import_saved_model(spark, small_dir, dataset.store, dataset.ratings_version)
+    solved = submissions.update_model(*storage.append_forms(dataset, tables.forms(spark, small_dir)), current)[1]
+    wanted = {(row.side, row.id): row.features for row in solved.collect()}
+    assert found.keys() == wanted.keys() and all(np.allclose(found[key], wanted[key], rtol=1e-5, atol=1e-6) for key in wanted)
+
+
+def test_submitters_ratings_are_enough_for_an_append(spark, small_dir, monkeypatch):
+    # Made up for the test: forms without a user, and with an id that is too large for the ratings.
+    user = F.when(F.col("form_id") % 5 == 0, None).when(F.col("form_id") % 5 == 1, 2**40).otherwise(F.col("userID"))
+    raw, store = tables.forms(spark, small_dir).withColumn("userID", user), storage.new_store(spark, "test-submitters")
+    once, _ = storage.append_forms(storage.open_dataset(spark, small_dir, store), raw.where("form_id % 2 = 0"))
+    known = storage.submitters_ratings(once, raw)
+    assert 0 < known.count() < once.ratings.count() and not known.where("userID is null").isEmpty()
+    results = []
+    for own in (None, known):
+        _, added = storage.append_forms(once, raw, own)
+        results.append((as_multiset(added.collect()), as_multiset(store.read(storage.NEW_USERS_TABLE).collect())))
+    assert results[0] == results[1] and all(results[0])
+    monkeypatch.setattr(storage, "MAX_BROADCAST_ROWS", 1)
+    assert storage.submitters_ratings(once, raw).count() == once.ratings.count()
