ratings_version_changes: compare versions with half as many tasks

Symptom: ratings_version_changes still spills on 100 million ratings.
Evidence: it spilled 1890 MB while it dealt the rows to 217 tasks. Above 200, Spark's shuffle writer sorts the rows in memory.
Fix: the number of tasks follows half the size of both versions, as most rows are in both and share a group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1094 -> 826 s, shuffle 5.61 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.87 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 772 -> 303 MB; at 6 GB of input CPU 5923 -> 5486 s, shuffle 33.68 -> 35.49 GB, spill 30.22 -> 21.15 GB, read 28.91 -> 29.21 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 1443 -> 1040 MB; with hot keys, at 1 GB of input CPU 951 -> 975 s, shuffle 5.44 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 772 -> 236 MB.

@@ -223,8 +223,8 @@ class VersionStore:
         schema = self.read(table, new).schema
         sides = [[folder for folder in own if folder not in other] for own, other in ((before, {*after}), (after, {*before}))]
         rows = [self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema) for paths in sides]
-        # Most rows are in both versions and share a group.
-        return count_changes(*rows, parts=max(map(self.grouping_tasks, sides)))
+        # Most rows are in both versions and share a group, so half as many tasks will do.
+        return count_changes(*rows, parts=-(-self.grouping_tasks(sides[0] + sides[1]) // 2))
 
     def drop(self, table: str, version: int) -> None:
         """Delete a version that this object wrote itself and that no other one builds on."""
